@@ -69,7 +69,7 @@ def split_rating_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_lines(files: DataFrame) -> DataFrame:
+def parse_rating_lines(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every non-blank data line of every delivery, typed where possible, with a rejection reason.
 
     ``reason`` is null for an accepted line; otherwise the first failing rule:
