@@ -108,7 +108,8 @@ def top_n_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's ten best-scored catalog movies without any row by that user."""
     _, model = _full_model(spark, base_dir)
     seen = tables.ratings(spark, base_dir).select("userId", "movieId")
-    return recommend.top_n_unseen(model, seen, tables.catalog(spark, base_dir), TOP_N)
+    scratch = sinks.new_run_dir(spark, "top-n-unseen")
+    return recommend.top_n_unseen(model, seen, tables.catalog(spark, base_dir), scratch, TOP_N)
 
 
 def top_users_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +151,8 @@ def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[Data
     per_user = distinct_items_per_user(valid)
     warm = per_user.where(F.col("n_movies") >= MIN_RATED).select("userId")
     cold = per_user.where(F.col("n_movies") < MIN_RATED).select("userId")
-    picks = recommend.top_n_unseen(model, seen, cat, TOP_N, users=warm).select(
+    scratch = sinks.new_run_dir(spark, "recommendation-lists")
+    picks = recommend.top_n_unseen(model, seen, cat, scratch, TOP_N, users=warm).select(
         "userId", "rank", "movieId", F.lit("model").alias("source")
     )
     popular = recommend.popular_unseen(valid, seen, cat, cold, TOP_N).select(

@@ -122,10 +122,10 @@ def test_top_n_all_matches_brute_force(model):
             assert r.score == pytest.approx(users[u] @ items[r.movieId], rel=1e-5, abs=1e-5)
 
 
-def test_top_n_unseen_excludes_rated_and_matches_brute_force(spark, smoke_dir, valid, model):
+def test_top_n_unseen_excludes_rated_and_matches_brute_force(spark, smoke_dir, valid, model, scratch):
     seen = tables.ratings(spark, smoke_dir).select("userId", "movieId")
     catalog = tables.catalog(spark, smoke_dir)
-    out = recommend.top_n_unseen(model, seen, catalog, 10).collect()
+    out = recommend.top_n_unseen(model, seen, catalog, scratch, 10).collect()
     seen_set = set(map(tuple, seen.collect()))
     allowed = {r.movieId for r in catalog.select("movieId").collect()}
     users, items = _factors(model.userFactors), _factors(model.itemFactors)
@@ -148,7 +148,7 @@ def test_top_n_unseen_excludes_rated_and_matches_brute_force(spark, smoke_dir, v
 
 def test_fetch_sizes_cover_the_largest_exclusion():
     sizes = recommend.fetch_sizes(10, 300, 10_000)
-    assert sizes[0] == 18 and sizes[-1] - 10 >= 300
+    assert sizes == [18, 42, 138, 310]
     assert recommend.fetch_sizes(10, 5, 12) == [12]
 
 
