@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,30 +92,34 @@ def leave_part_out_item_mean(df: DataFrame, scope_cols: list[str], part_col: str
     training rows are the rows of the same scope outside p; the prediction is
     the item's mean over them, NaN when the user or the item has none.
 
-    One aggregation per (scope, key, part) yields every fold's model at once:
-    the mean without part p is (total sum - part sum) / (total count - part
-    count).  k folds therefore cost one pass, not k fits.
+    One aggregation per (scope, part, key) yields every fold's model at once:
+    the statistic without part p is the key's total minus its part-p share.
+    Item and user keys are aggregated together (each row contributes one
+    entry per key kind), so k folds cost one extra scan, not k fits.
     """
     scope = list(scope_cols)
-
-    def per_part(key: str, with_sum: bool) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_c")]
-        if with_sum:
-            aggs.append(F.sum(rating).alias("_s"))
-        parts = df.groupBy(*scope, key, part_col).agg(*aggs)
-        # Totals per (scope, key) come from the already-aggregated rows.
-        grouped = parts.groupBy(*scope, key).agg(
-            *([F.sum("_c").alias("_tc")] + ([F.sum("_s").alias("_ts")] if with_sum else []))
-        )
-        return parts.join(grouped, [*scope, key], "inner")
-
-    items = per_part(item, True).select(
-        *scope, item, part_col,
-        (F.col("_tc") - F.col("_c")).alias("_item_n"),
-        (F.col("_ts") - F.col("_s")).alias("_item_s"),
+    keys = F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col(item).cast("bigint").alias("key")),
+        F.struct(F.lit(1).alias("kind"), F.col(user).cast("bigint").alias("key")),
+    ))
+    entries = df.select(*scope, part_col, rating, keys.alias("_k")).select(
+        *scope, part_col, rating, F.col("_k.kind").alias("_kind"), F.col("_k.key").alias("_key")
+    )
+    per_part = entries.groupBy(*scope, "_kind", "_key", part_col).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(rating).alias("_s")
+    )
+    # The totals are window sums over the aggregated rows, one partition per (scope, kind, key).
+    whole = Window.partitionBy(*scope, "_kind", "_key")
+    stats = per_part.select(
+        *scope, "_kind", "_key", part_col,
+        (F.sum("_c").over(whole) - F.col("_c")).alias("_n"),
+        (F.sum("_s").over(whole) - F.col("_s")).alias("_sum"),
+    )
+    items = stats.where(F.col("_kind") == 0).select(
+        *scope, F.col("_key").alias(item), part_col, F.col("_n").alias("_item_n"), F.col("_sum").alias("_item_s")
     )
-    users = per_part(user, False).select(
-        *scope, user, part_col, (F.col("_tc") - F.col("_c")).alias("_user_n")
+    users = stats.where(F.col("_kind") == 1).select(
+        *scope, F.col("_key").alias(user), part_col, F.col("_n").alias("_user_n")
     )
     scored = df.join(items, [*scope, item, part_col], "left").join(users, [*scope, user, part_col], "left")
     known = (F.col("_item_n") > 0) & (F.col("_user_n") > 0)
