@@ -212,3 +212,55 @@ def save_model_factors(spark: SparkSession, base_dir: str, model_dir: str | None
     path = model_dir or os.path.join(sinks.new_run_dir(spark, "model"), "als")
     als.save_model(model, path, overwrite=False)
     return als.factor_table(als.load_model(path))
+
+
+def als_ndcg_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NDCG of the default model's holdout predictions: unscorable rows dropped, and kept first."""
+    from cinerank.operators import ranking
+
+    train, test = _holdout(spark, base_dir)
+    model = als.fit_als(train, DEFAULT)
+    per_user = ranking.ndcg_per_user(als.score(model, test))
+    dropped = ranking.ndcg_summary(per_user, "ndcg").select(
+        F.lit("drop").alias("cold_start"), "n_users", "mean_ndcg", "max_ndcg", "min_ndcg")
+    kept = ranking.ndcg_summary(per_user, "ndcg_ref").select(
+        F.lit("keep").alias("cold_start"), "n_users", "mean_ndcg", "max_ndcg", "min_ndcg")
+    return dropped.unionByName(kept)
+
+
+END_TO_END_SCHEMA = (
+    "nb_users bigint, nb_movies bigint, nb_ratings bigint, percentage double, best_rank int, best_max_iter int, "
+    "best_reg_param double, validation_rmse double, n_validation bigint, n_ndcg_users bigint, mean_ndcg double, "
+    "max_ndcg double, min_ndcg double, mean_ndcg_ref double, n_listed bigint"
+)
+
+
+def end_to_end(spark: SparkSession, base_dir: str, user_id: int = 10) -> DataFrame:
+    """The whole study on one input: density, tuning, validation RMSE, NDCG and one user's list.
+
+    The grid search picks settings on 90% of the valid ratings; its refit
+    winner scores the other 10%, which feed the validation RMSE, the per-user
+    NDCG summary (cold rows dropped, and kept as an unfiltered sort ranks
+    them) and the ranked list of ``user_id``'s validation movies.  One row of
+    scalar results.
+    """
+    from cinerank.operators import profile, ranking
+
+    density = profile.matrix_density(tables.ratings(spark, base_dir)).first()
+    result, validation = _search(spark, base_dir)
+    metric = tuning.validate_best(result, validation).first()
+    model = result.best_model
+    model.setColdStartStrategy("nan")
+    scored = als.score(model, validation)
+    per_user = ranking.ndcg_per_user(scored)
+    ndcg = ranking.ndcg_summary(per_user, "ndcg").first()
+    ndcg_ref = ranking.ndcg_summary(per_user, "ndcg_ref").first()
+    cat = tables.catalog(spark, base_dir).select("movieId")
+    listed = scored.where((F.col("userId") == user_id) & metrics.is_scorable("prediction")).join(cat, "movieId").count()
+    best = result.best
+    row = (
+        density.nb_users, density.nb_movies, density.nb_ratings, density.percentage, best.rank, best.max_iter,
+        float(best.reg_param), metric.rmse, metric.n_validation, ndcg.n_users, ndcg.mean_ndcg, ndcg.max_ndcg,
+        ndcg.min_ndcg, ndcg_ref.mean_ndcg, listed,
+    )
+    return spark.createDataFrame([row], END_TO_END_SCHEMA)
