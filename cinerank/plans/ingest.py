@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import ids, quality, splits
-from cinerank.sources import sinks, tables, uploads
+from cinerank.plans import loading
+from cinerank.sources import sinks, tables
 
 
-def load_ratings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted, typed rating lines of every uploaded ratings file."""
-    return uploads.accepted_rating_lines(tables.rating_files(spark, base_dir))
+def load_ratings_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every rating-file delivery once into a ratings table and return the accepted rows.
 
+    Rejected lines land in a quarantine table and files with a bad header in
+    a skipped-files table beside it (see ``loading.load_rating_files``).
+    """
+    root = out_dir or sinks.new_run_dir(spark, "rating-uploads")
+    paths = loading.load_rating_files(spark, tables.rating_files(spark, base_dir), root)
+    return spark.read.parquet(paths["ratings"])
 
-def load_catalog_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted, typed movie records of every uploaded catalog file."""
-    return uploads.accepted_catalog_records(tables.catalog_files(spark, base_dir))
+
+def load_catalog_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage every catalog-file delivery once and return the accepted records."""
+    root = out_dir or sinks.new_run_dir(spark, "catalog-uploads")
+    paths = loading.stage_catalog_files(spark, tables.catalog_files(spark, base_dir), root)
+    return spark.read.parquet(paths["staging"])
 
 
 def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,9 +35,13 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_report(tables.ratings(spark, base_dir), tables.catalog(spark, base_dir))
 
 
-def quarantine_bad_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every snapshot row with the first rule it breaks, null when clean."""
-    return quality.with_rejection_reason(tables.ratings(spark, base_dir), tables.catalog(spark, base_dir))
+def quarantine_bad_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean rows and quarantined rows to two tables; return every row with its reason."""
+    root = out_dir or sinks.new_run_dir(spark, "quarantine")
+    clean, held = os.path.join(root, "clean"), os.path.join(root, "quarantine")
+    loading.split_clean_and_quarantine(tables.ratings(spark, base_dir), tables.catalog(spark, base_dir), clean, held)
+    back = spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
+    return back.unionByName(spark.read.parquet(held))
 
 
 def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,17 +49,19 @@ def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.latest_per_pair(tables.valid_ratings(tables.ratings(spark, base_dir)))
 
 
-def upsert_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The snapshot with accepted upload lines merged in, latest rating per pair."""
+def upsert_ratings(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge accepted upload lines into a ratings table started from the valid snapshot; latest wins."""
+    root = table_root or sinks.new_run_dir(spark, "ratings-table")
     snapshot = tables.ratings_columns(tables.valid_ratings(tables.ratings(spark, base_dir)))
-    accepted = uploads.accepted_rating_lines(tables.rating_files(spark, base_dir))
-    return quality.merge_latest_ratings(snapshot, accepted)
+    loading.merge_rating_uploads(spark, root, tables.rating_files(spark, base_dir), snapshot)
+    return loading.read_table(spark, root).select("userId", "movieId", "rating", "timestamp", "source")
 
 
-def upsert_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The catalog with accepted file records merged in, newest version per movie."""
-    records = uploads.accepted_catalog_records(tables.catalog_files(spark, base_dir))
-    return quality.merge_latest_catalog(tables.catalog(spark, base_dir), records)
+def upsert_catalog(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge accepted catalog records into a catalog table started from the snapshot catalog."""
+    root = table_root or sinks.new_run_dir(spark, "catalog-table")
+    loading.merge_catalog_files(spark, root, tables.catalog_files(spark, base_dir), tables.catalog(spark, base_dir))
+    return loading.read_table(spark, root).select("movieId", "title", "genres", "updated_at")
 
 
 def orphan_free_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,9 +69,11 @@ def orphan_free_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.where(F.col("reason").isNull()).drop("reason")
 
 
-def index_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense 0..n-1 indexes for user ids and for movie ids."""
-    return ids.id_index(tables.ratings(spark, base_dir))
+def index_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dense 0..n-1 indexes for user ids and for movie ids, written as a table and read back."""
+    path = os.path.join(out_dir or sinks.new_run_dir(spark, "id-index"), "ids")
+    sinks.replace_table(ids.id_index(tables.ratings(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,9 +88,13 @@ def kfold_assign(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     return splits.kfold_assign(valid, k, 42)
 
 
-def small_subset_by_users(spark: SparkSession, base_dir: str, fraction: float = 0.1) -> DataFrame:
-    """All rows of a seeded tenth of the users."""
-    return tables.ratings_columns(splits.subset_by_users(tables.ratings(spark, base_dir), fraction, 42))
+def small_subset_by_users(spark: SparkSession, base_dir: str, fraction: float = 0.1,
+                          out_dir: str | None = None) -> DataFrame:
+    """All rows of a seeded tenth of the users, written as their own table and read back."""
+    path = os.path.join(out_dir or sinks.new_run_dir(spark, "subset"), "ratings")
+    sinks.replace_table(tables.ratings_columns(splits.subset_by_users(tables.ratings(spark, base_dir), fraction, 42)),
+                        path)
+    return spark.read.parquet(path)
 
 
 def write_ratings_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

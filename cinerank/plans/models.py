@@ -56,10 +56,15 @@ def _holdout(spark: SparkSession, base_dir: str):
     return train, test
 
 
-def als_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout test rows scored by a model of the training rows (NaN when unscorable)."""
+def als_predict(spark: SparkSession, base_dir: str, factors_dir: str | None = None) -> DataFrame:
+    """Holdout test rows scored by a model of the training rows (NaN when unscorable).
+
+    The fitted factors are kept as a side table for later inspection or scoring.
+    """
     train, test = _holdout(spark, base_dir)
     model = als.fit_als(train, DEFAULT)
+    path = factors_dir or os.path.join(sinks.new_run_dir(spark, "holdout-factors"), "factors")
+    sinks.replace_table(als.factor_table(model), path)
     return als.score(model, test).select("userId", "movieId", "rating", "timestamp", "prediction")
 
 
@@ -136,11 +141,14 @@ def _cold_users(valid: DataFrame) -> DataFrame:
     return per_user.where((F.col("n_movies") >= 1) & (F.col("n_movies") < MIN_RATED)).select("userId")
 
 
-def cold_user_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Popular unseen catalog movies for users with one to four rated movies."""
+def cold_user_fallback(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Popular unseen catalog movies for users with one to four rated movies, written as a table."""
     valid = valid_rows(spark, base_dir)
     seen = tables.ratings(spark, base_dir).select("userId", "movieId")
-    return recommend.popular_unseen(valid, seen, tables.catalog(spark, base_dir), _cold_users(valid), TOP_N)
+    lists = recommend.popular_unseen(valid, seen, tables.catalog(spark, base_dir), _cold_users(valid), TOP_N)
+    path = os.path.join(out_dir or sinks.new_run_dir(spark, "fallback"), "recommendations")
+    sinks.replace_table(lists, path)
+    return spark.read.parquet(path)
 
 
 def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[DataFrame, als.FactorSettings]:
@@ -186,9 +194,14 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return tuning.grid_table(spark, result)
 
 
-def tuned_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RMSE of the refit winning setting on the untouched 10% validation rows."""
+def tuned_validation(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """RMSE of the refit winning setting on the untouched 10% validation rows.
+
+    The refit model is saved so that ranking and listing jobs can load it
+    instead of searching again.
+    """
     result, validation = _search(spark, base_dir)
+    als.save_model(result.best_model, model_dir or os.path.join(sinks.new_run_dir(spark, "tuned"), "als"))
     return tuning.validate_best(result, validation)
 
 
