@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.functions.dense import rank_in_groups
 from cinerank.operators import als, evaluation, metrics, recommend, splits, tuning
 from cinerank.operators.profile import distinct_items_per_user
 from cinerank.plans.evaluation import SEED, TRAIN_PCT, valid_rows
@@ -89,12 +90,10 @@ def user_recommendations(spark: SparkSession, base_dir: str, user_id: int = 10)
     scored = als.score(model, mine).where(metrics.is_scorable("prediction"))
     cat = tables.catalog(spark, base_dir).select("movieId", "title", "genres")
     joined = scored.join(cat, "movieId", "inner")
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("userId").orderBy(F.col("prediction").desc(), F.col("movieId").asc())
-    return joined.select(
-        F.row_number().over(order).cast("int").alias("position"), "userId", "movieId", "rating", "prediction",
-        "title", "genres",
+    order = [F.col("prediction").desc(), F.col("movieId").asc()]
+    ranked = rank_in_groups(joined, ["userId"], {"position": order})
+    return ranked.select(
+        F.col("position").cast("int"), "userId", "movieId", "rating", "prediction", "title", "genres"
     )
 
 
