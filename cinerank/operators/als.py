@@ -21,7 +21,12 @@ MAX_ID = 2147483647
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """ALS settings; the defaults are Spark's (rank 10, 10 iterations, regParam 0.1)."""
+    """ALS settings; the defaults are Spark's (rank 10, 10 iterations, regParam 0.1).
+
+    Block counts left as None follow the cluster: Spark's default of 10, or
+    the session's default parallelism when that is larger (capped at 1000),
+    so each core holds a block of ratings and factors.
+    """
 
     rank: int = 10
     max_iter: int = 10
@@ -29,8 +34,8 @@ class FactorSettings:
     implicit: bool = False
     alpha: float = 1.0
     nonnegative: bool = False
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
     checkpoint_interval: int = 10
     seed: int = 42
 
@@ -61,12 +66,17 @@ def check_ids(df: DataFrame, user: str = "userId", item: str = "movieId") -> Non
             )
 
 
+def default_blocks(spark) -> int:
+    return max(10, min(spark.sparkContext.defaultParallelism, 1000))
+
+
 def make_als(settings: FactorSettings = FactorSettings(), user: str = "userId", item: str = "movieId",
-             rating: str = "rating", cold_start: str = "nan") -> ALS:
+             rating: str = "rating", cold_start: str = "nan", spark=None) -> ALS:
+    blocks = default_blocks(spark) if spark is not None else 10
     return ALS(
         rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
         implicitPrefs=settings.implicit, alpha=settings.alpha, nonnegative=settings.nonnegative,
-        numUserBlocks=settings.num_user_blocks, numItemBlocks=settings.num_item_blocks,
+        numUserBlocks=settings.num_user_blocks or blocks, numItemBlocks=settings.num_item_blocks or blocks,
         checkpointInterval=settings.checkpoint_interval, seed=settings.seed,
         userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy=cold_start,
     )
@@ -78,7 +88,8 @@ def fit_als(ratings: DataFrame, settings: FactorSettings = FactorSettings(), use
     if validate:
         check_ids(ratings, user, item)
     ensure_checkpoint_dir(ratings.sparkSession)
-    return make_als(settings, user, item, rating).fit(ratings.select(user, item, rating))
+    als = make_als(settings, user, item, rating, spark=ratings.sparkSession)
+    return als.fit(ratings.select(user, item, rating))
 
 
 def factor_table(model: ALSModel) -> DataFrame:
