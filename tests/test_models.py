@@ -193,3 +193,83 @@ def test_save_and_load_round_trip_refuses_overwrite(model, scratch):
     b = sorted(map(tuple, als.factor_table(loaded).collect()), key=repr)
     assert a == b
     als.save_model(model, path, overwrite=True)
+
+
+def test_nonnegative_factors_are_optimal_for_their_users(valid):
+    model = als.fit_als(valid, replace(als.FactorSettings(), nonnegative=True))
+    users, items = _factors(model.userFactors), _factors(model.itemFactors)
+    rank = len(next(iter(items.values())))
+    worst = 0.0
+    for u, rows in list(_user_rows(valid).items())[:300]:
+        a = 0.1 * len(rows) * np.eye(rank)
+        b = np.zeros(rank)
+        for m, r in rows:
+            a += np.outer(items[m], items[m])
+            b += r * items[m]
+        grad = a @ users[u] - b
+        scale = max(1.0, np.linalg.norm(b))
+        # Optimality over u >= 0: zero gradient on free entries, no descent direction on bound ones.
+        free = users[u] > 1e-6
+        worst = max(worst, np.max(np.abs(grad[free]), initial=0.0) / scale,
+                    np.max(-grad[~free], initial=0.0) / scale)
+    assert worst < 1e-3
+
+
+def test_top_users_per_movie_matches_brute_force(model):
+    users, items = _factors(model.userFactors), _factors(model.itemFactors)
+    out = recommend.top_n_users(model, 10).collect()
+    by_item = {}
+    for r in out:
+        by_item.setdefault(r.movieId, []).append(r)
+    ids = list(users)
+    mat = np.array([users[i] for i in ids])
+    for m, rows in list(by_item.items())[:100]:
+        rows.sort(key=lambda r: r.rank)
+        last = rows[-1].score
+        scores = mat @ items[m]
+        assert np.sum(scores > last + 1e-5 * max(1.0, abs(last))) <= len(rows) - 1
+        for r in rows:
+            assert r.score == pytest.approx(users[r.userId] @ items[m], rel=1e-5, abs=1e-5)
+
+
+def test_holdout_eval_reports_nan_exactly_when_rows_are_cold(spark, smoke_dir):
+    from cinerank.plans import models
+
+    rows = {r.side: r for r in models.holdout_eval(spark, smoke_dir).collect()}
+    assert rows["train"].n_cold == 0 and np.isfinite(rows["train"].rmse)
+    assert (rows["test"].n_cold > 0) == bool(np.isnan(rows["test"].rmse))
+
+
+def test_grid_search_picks_one_finite_winner(spark, valid):
+    from cinerank.operators import splits, tuning
+
+    rows = splits.validation_split(valid, 10, 3).where("NOT is_validation")
+    result = tuning.search_grid(rows, ranks=(1, 3), max_iters=(5,), reg_params=(0.1, 0.5), parallelism=2)
+    table = tuning.grid_table(spark, result).collect()
+    assert len(table) == 4 and sum(r.is_best for r in table) == 1
+    assert all(np.isfinite(r.avg_rmse) for r in table)
+    best = min(table, key=lambda r: (r.avg_rmse, r.rank, r.reg_param))
+    assert best.is_best
+
+
+def test_kfold_evaluation_tests_every_row_once(spark, valid):
+    from cinerank.operators import evaluation
+
+    out = evaluation.kfold_evaluate(valid, [3], lambda train: als.fit_als(train, replace(als.FactorSettings(), max_iter=3),
+                                                                          validate=False), parallelism=3).collect()
+    folds = [r for r in out if r.fold is not None]
+    assert sum(r.n_test for r in folds) == valid.count()
+    mean = [r for r in out if r.fold is None][0]
+    assert mean.rmse == pytest.approx(np.mean([r.rmse for r in folds]))
+
+
+def test_published_lists_split_users_between_sources(spark, smoke_dir, scratch):
+    from cinerank.plans import models
+
+    lists = models.publish_recommendations(spark, smoke_dir, scratch)
+    per_user = lists.groupBy("userId").agg(F.countDistinct("source").alias("n")).where("n > 1")
+    assert per_user.count() == 0
+    popular = lists.where("source = 'popular'").select("userId", "rank", "movieId")
+    fallback = models.cold_user_fallback(spark, smoke_dir).select("userId", "rank", "movieId")
+    assert sorted(map(tuple, popular.collect())) == sorted(map(tuple, fallback.collect()))
+    assert spark.read.json(f"{scratch}/runs").count() == 1
