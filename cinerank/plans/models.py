@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.dense import rank_in_groups
-from cinerank.operators import als, evaluation, metrics, recommend, splits, tuning
+from cinerank.operators import als, evaluation, metrics, profile, ranking, recommend, splits, tuning
 from cinerank.operators.profile import distinct_items_per_user
 from cinerank.plans.evaluation import SEED, TRAIN_PCT, valid_rows
 from cinerank.sources import sinks, tables, uploads
@@ -228,8 +228,6 @@ def save_model_factors(spark: SparkSession, base_dir: str, model_dir: str | None
 
 def als_ndcg_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """NDCG of the default model's holdout predictions: unscorable rows dropped, and kept first."""
-    from cinerank.operators import ranking
-
     train, test = _holdout(spark, base_dir)
     model = als.fit_als(train, DEFAULT)
     per_user = ranking.ndcg_per_user(als.score(model, test))
@@ -256,8 +254,6 @@ def end_to_end(spark: SparkSession, base_dir: str, user_id: int = 10) -> DataFra
     them) and the ranked list of ``user_id``'s validation movies.  One row of
     scalar results.
     """
-    from cinerank.operators import profile, ranking
-
     density = profile.matrix_density(tables.ratings(spark, base_dir)).first()
     result, validation = _search(spark, base_dir)
     metric = tuning.validate_best(result, validation).first()
