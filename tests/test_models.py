@@ -273,3 +273,16 @@ def test_published_lists_split_users_between_sources(spark, smoke_dir, scratch):
     fallback = models.cold_user_fallback(spark, smoke_dir).select("userId", "rank", "movieId")
     assert sorted(map(tuple, popular.collect())) == sorted(map(tuple, fallback.collect()))
     assert spark.read.json(f"{scratch}/runs").count() == 1
+
+
+def test_wide_ids_fit_through_dense_indexes(spark):
+    from cinerank.operators import ids
+
+    # Made-up ratings whose ids do not fit in 32 bits.
+    big = 2**40
+    rows = [(big + u, big * 2 + m, float(1 + (u + m) % 5)) for u in range(6) for m in range(5) if (u + m) % 3]
+    df = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    model, factors, mapping = ids.fit_with_dense_ids(
+        df, lambda frame: als.fit_als(frame, replace(als.FactorSettings(), rank=3, max_iter=5)))
+    got = {(r.kind, r.id) for r in factors.collect()}
+    assert got == {("user", u) for u, _, _ in rows} | {("movie", m) for _, m, _ in rows}
