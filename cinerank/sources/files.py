@@ -17,7 +17,10 @@ from cinerank.sources.tables import CATALOG_SCHEMA, RATINGS_SCHEMA
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = False) -> DataFrame:
     """A headed CSV file or folder; with no schema the types are inferred (one extra pass)."""
-    reader = spark.read.option("header", True).option("escape", '"').option("quote", '"')
+    reader = (
+        spark.read.option("header", True).option("escape", '"').option("quote", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if multiline:
         reader = reader.option("multiLine", True)
     if schema is not None:
