@@ -112,7 +112,7 @@ def learn(labelled: DataFrame, max_rules: int = 8, longest: int = 3, precision:
     found = labelled.where("quality is not null").select("doc_id", "quality", *FEATURES).orderBy("doc_id").collect()
     rows = {f: np.array([r[f] for r in found], float) for f in FEATURES}
     poor = np.array([r.quality == 0 for r in found], bool)
-    aside = np.arange(len(found)) % 3 == 2
+    aside = np.random.default_rng(0).random(len(found)) < 1 / 3
     rules: list[Rule] = []
     left = np.ones(len(found), bool)
     while len(rules) < max_rules and (poor & left & ~aside).any():
