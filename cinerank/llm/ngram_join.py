@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -123,17 +123,24 @@ def _segments(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
                 names=["doc_id", "fragment", "grams"])
 
 
+def _named(sets: DataFrame, side: str, *others: str) -> DataFrame:
+    """Columns of one side, a or b, of a join of documents."""
+    return sets.select(*others, F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
+                       F.col("parity").alias(f"parity_{side}"))
+
+
+def _possible(percent: int) -> Column:
+    """Whether sizes and parities leave room for the similarity; never false for a similar pair."""
+    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(4)), F.lit(0))
+    return (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
+        (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlap, counted per fragment and summed, is large enough."""
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}"))
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(4)), F.lit(0))
-    total = F.col("size_a") + F.col("size_b")
-    possible = (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-               & ((100 + percent) * differing <= (100 - percent) * total))
-        .select("a", "b", total.alias("total"))
-    )
+    side = lambda x: _named(sets, x)
+    possible = (pairs.join(side("a"), "a").join(side("b"), "b").where(_possible(percent))
+                .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total")))
     left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     parts = possible.join(left, "a").join(right, ["b", "fragment"])
@@ -176,15 +183,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = stage(_similar(stars, sets, segments, percent), "links")
     joined = stage(connected_components(links), "joined")
 
-    # Pairs of one segment group that still lie in different components.
+    # Pairs of one segment group that still lie in different components.  One side
+    # leaves out the group's first component, which holds most of a large group.
     placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage(placed.join(split.select("key"), "key", "left_semi"), "split-groups")
-    others = placed.select("key", F.col("component").alias("other")).distinct()
-    across = placed.join(others, "key").where("other < component").join(
-        placed.select("key", F.col("doc_id").alias("a"), F.col("component").alias("other")), ["key", "other"])
-    rest = across.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+    placed = stage(placed.join(split.select("key", "low"), "key").join(sets, "doc_id"), "split-groups")
+    apart = _named(placed.where("component != low"), "a", "key", F.col("component").alias("component_a"))
+    every = _named(placed, "b", "key", "low", F.col("component").alias("component_b"))
+    across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
+    rest = apart.withColumnRenamed("key", "k").join(every, (F.col("k") == F.col("key")) & across & _possible(percent)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _similar(rest.join(stars, ["a", "b"], "left_anti"), sets, segments, percent)
 
     components = connected_components(links.unionByName(more))
