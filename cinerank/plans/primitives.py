@@ -38,6 +38,8 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 def fill_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored holdout rows with unscorable predictions replaced by the mean valid rating."""
     fill = valid_rows(spark, base_dir).agg(F.avg("rating")).first()[0]
+    if fill is None:  # without a valid rating there is no holdout row to fill either
+        fill = float("nan")
     return metrics.fill_cold(scored_test_rows(spark, base_dir), fill, flag_col=None)
 
 
@@ -63,22 +65,21 @@ def format_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return files.read_format(spark, path, "json", tables.RATINGS_SCHEMA)
 
 
-DENSITY_SQL = """
-SELECT *, CASE WHEN matrix_size > 0 THEN nb_ratings / matrix_size * 100 END AS percentage
-FROM (
-  SELECT *, nb_users * nb_movies AS matrix_size
-  FROM (
-    SELECT count(DISTINCT userId) AS nb_users, count(DISTINCT movieId) AS nb_movies, count(*) AS nb_ratings
-    FROM {view}
-  )
+MONTHLY_GENRE_RATERS = """
+WITH active AS (
+  SELECT DISTINCT userId, movieId, trunc(date_from_unix_date(CAST(floor(timestamp / 86400) AS INT)), 'MM') AS month
+  FROM {ratings}
 )
+SELECT genre, month, count(DISTINCT userId) AS n_raters
+FROM active JOIN {catalog} USING (movieId) LATERAL VIEW explode(split(genres, '[|]')) AS genre
+GROUP BY genre, month
 """
 
 
-def sql_view(spark: SparkSession, base_dir: str, view: str = "ratings_view") -> DataFrame:
-    """Matrix density written in SQL over a session temp view of the ratings."""
-    files.register_views(spark, {view: tables.ratings(spark, base_dir)})
-    return spark.sql(DENSITY_SQL.format(view=view))
+def sql_view(spark: SparkSession, base_dir: str, ratings: str = "ratings_view", catalog: str = "catalog_view") -> DataFrame:
+    """How many users rated each genre in each month, in SQL over session views of the ratings and the catalog."""
+    files.register_views(spark, {ratings: tables.ratings(spark, base_dir), catalog: tables.catalog(spark, base_dir)})
+    return spark.sql(MONTHLY_GENRE_RATERS.format(ratings=ratings, catalog=catalog))
 
 
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:

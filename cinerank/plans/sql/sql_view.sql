@@ -1,5 +1,5 @@
--- Size and fill of the user-by-movie matrix, as SQL over a view states it.
-SELECT nb_users, nb_movies, nb_ratings, nb_users * nb_movies AS matrix_size,
-       CASE WHEN nb_users * nb_movies > 0 THEN nb_ratings / (nb_users * nb_movies) * 100 END AS percentage
-FROM (SELECT count(DISTINCT userId) AS nb_users, count(DISTINCT movieId) AS nb_movies, count(*) AS nb_ratings
-      FROM movie_ratings)
+-- Users who rated a movie of each genre in each calendar month.
+SELECT g.genre, date_trunc('month', make_timestamp(r.timestamp * 1000000))::DATE AS month, count(DISTINCT r.userId) AS n_raters
+FROM movie_ratings r
+JOIN (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movie_catalog) g USING (movieId)
+GROUP BY ALL

@@ -2,7 +2,6 @@
 
 import os
 
-from cinerank.operators import profile
 from cinerank.sources import files, tables
 
 
@@ -27,15 +26,11 @@ def test_round_trips_through_three_formats(spark, smoke_dir, scratch):
 
 
 def test_sql_over_views_matches_dataframe(spark, smoke_dir):
-    files.register_views(spark, {"ratings_sql": tables.ratings(spark, smoke_dir)})
-    by_sql = spark.sql(
-        "SELECT *, nb_ratings / matrix_size * 100 AS percentage FROM ("
-        " SELECT *, nb_users * nb_movies AS matrix_size FROM ("
-        "  SELECT count(DISTINCT userId) AS nb_users, count(DISTINCT movieId) AS nb_movies, count(*) AS nb_ratings"
-        "  FROM ratings_sql))"
-    ).first()
-    by_df = profile.matrix_density(tables.ratings(spark, smoke_dir)).first()
-    assert tuple(by_sql) == tuple(by_df)
+    ratings = tables.ratings(spark, smoke_dir)
+    files.register_views(spark, {"ratings_sql": ratings})
+    by_sql = spark.sql("SELECT movieId, max(timestamp) AS last FROM ratings_sql GROUP BY movieId").collect()
+    by_df = ratings.groupBy("movieId").agg({"timestamp": "max"}).collect()
+    assert sorted(map(tuple, by_sql)) == sorted(map(tuple, by_df))
 
 
 def test_empty_relation_is_the_identity_of_union(spark, smoke_dir):
