@@ -1,9 +1,9 @@
 """Streaming ingestion, latest-rating state, per-movie counts and daily volume.
 
-Every query shares one front end: deliveries are de-duplicated with
-watermarked streaming state on ``received_at`` (a repeated delivery carries
-the same arrival time, so its key expires once arrivals move on), then lines
-are parsed and validated by the same column expressions as the batch loader.
+Every query shares one front end: deliveries are de-duplicated with streaming
+state, then lines are parsed and validated by the same column expressions as
+the batch loader.  The state keeps one small key per file and never expires, so
+a file counts however late it is delivered.
 """
 
 from __future__ import annotations
@@ -17,24 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cinerank.functions.columns import utc_day
 from cinerank.sources.uploads import parse_rating_lines
 
-ARRIVAL_DELAY = "7 days"
 LATENESS_SECONDS = 259200
 
 
-def deduplicated_files(files: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+def deduplicated_files(files: DataFrame) -> DataFrame:
     """Drop repeated deliveries (equal path, received_at and body) from a stream of files."""
-    # Watermarks need TIMESTAMP; the arrival time is TIMESTAMP_NTZ, so a cast copy carries the watermark.
-    keyed = (
-        files.withColumn("_digest", F.sha2(F.col("body"), 256))
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", arrival_delay)
-    )
-    return keyed.dropDuplicates(["path", "received_at", "_digest", "_arrival"]).drop("_digest", "_arrival")
+    keyed = files.withColumn("_digest", F.sha2(F.col("body"), 256))
+    return keyed.dropDuplicates(["path", "received_at", "_digest"]).drop("_digest")
 
 
-def parsed_lines(files: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+def parsed_lines(files: DataFrame) -> DataFrame:
     """Parsed upload lines of a stream of files, each delivery once, with a reason for rejects."""
-    return parse_rating_lines(deduplicated_files(files, arrival_delay), deduplicate=False)
+    return parse_rating_lines(deduplicated_files(files), deduplicate=False)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
