@@ -7,8 +7,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.session import ensure_checkpoint_dir
-
 
 def dense_index(df: DataFrame, id_col: str, index_col: str = "idx", n_buckets: int | None = None) -> DataFrame:
     """Map each distinct non-null value of ``id_col`` to its rank 0..n-1 in ascending order.
@@ -49,72 +47,11 @@ def dense_index(df: DataFrame, id_col: str, index_col: str = "idx", n_buckets: i
     )
 
 
-# Groups up to this many rows are ranked by a window (one task per group);
-# larger ones by a range-partitioned sort that spreads a group over many tasks.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-MAX_GROUP_ROWS_CONF = "cinerank.rank.maxGroupRows"
-_LOCAL_BITS = 33
-
-
-def largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    """Row count of the largest group (0 for no rows); one aggregation, one row to the driver."""
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.agg(F.max("_n")).first()[0] or 0
-
-
-def group_limit(spark, max_group_rows: int | None) -> int:
-    if max_group_rows is not None:
-        return max_group_rows
-    return int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def rank_in_groups(df: DataFrame, group_cols: list[str], orders: dict[str, list], max_group_rows: int | None = None,
-                   largest: int | None = None) -> DataFrame:
+def rank_in_groups(df: DataFrame, group_cols: list[str], orders: dict[str, list]) -> DataFrame:
     """Append 1-based positions of each row within its group, one column per ordering in ``orders``.
 
-    When every group is small enough (``largest`` rows, measured if not
-    given, against ``max_group_rows``) each ordering is a ``row_number()``
-    window, and all windows share one exchange by the group keys.  A larger
-    group would have to be sorted whole in one task, so instead the rows are
-    range-partitioned on (group keys, ordering), which splits a hot group
-    across many tasks; positions are then each row's global offset minus its
-    group's first offset.
+    All orderings share one exchange by the group keys.  A group is sorted in
+    one task, which spills to disk if it has to.
     """
-    limit = group_limit(df.sparkSession, max_group_rows)
-    if largest is None:
-        largest = largest_group(df, group_cols)
-    out = df
-    if largest <= limit:
-        w = Window.partitionBy(*group_cols)
-        for name, order in orders.items():
-            out = out.withColumn(name, F.row_number().over(w.orderBy(*order)))
-        return out
-    for name, order in orders.items():
-        out = _rank_by_range(out, group_cols, order, name)
-    return out
-
-
-def _rank_by_range(df: DataFrame, group_cols: list[str], order: list, name: str) -> DataFrame:
-    spark = df.sparkSession
-    keys = [F.col(c).asc() for c in group_cols] + list(order)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = (
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    # Pin the partitioning: the per-partition counts and the offsets applied
-    # below must describe the same rows, also if an executor is lost.
-    staged = staged.checkpoint(eager=True) if ensure_checkpoint_dir(spark) else staged.persist()
-    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = dict(staged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1))).collect())
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    placed = staged.withColumn("_g", F.element_at(offset_map, pid) + local)
-    starts = placed.groupBy(*group_cols).agg(F.min("_g").alias("_start"))
-    ranked = placed.join(starts, group_cols, "inner")
-    return ranked.withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("int")).drop("_mid", "_g", "_start")
+    w = Window.partitionBy(*group_cols)
+    return df.withColumns({name: F.row_number().over(w.orderBy(*order)) for name, order in orders.items()})

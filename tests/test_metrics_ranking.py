@@ -146,15 +146,14 @@ def test_custom_column_names_give_the_same_result(preds):
     assert [tuple(x) for x in a] == [tuple(x) for x in b]
 
 
-def test_ranking_a_hot_user_by_range_matches_windows(spark):
-    # Made-up scores: one user holds most rows, with ties and a cold row.
-    rows = [(1, m, float(m % 5) + 0.5, float((m * 7) % 11)) for m in range(1, 400)]
-    rows += [(1, 500, 3.0, NAN), (2, 1, 4.0, 1.0), (2, 2, 2.0, 3.0), (3, 9, 1.0, 1.0), (3, 9, 1.0, 1.0)]
+def test_positions_follow_both_orders_within_each_user(spark):
+    # Made-up scores: one user holds most rows, with ties, and one row has no user.
+    rows = [(1, m, float(m % 5) + 0.5, float((m * 7) % 11)) for m in range(1, 400)] + [(2, 1, 4.0, 1.0), (None, 3, 2.0, 1.0)]
     df = spark.createDataFrame(rows, "userId long, movieId long, rating double, prediction double")
-    by_window = sorted(map(tuple, ranking.ranked_predictions(df).collect()))
-    by_range = sorted(map(tuple, ranking.ranked_predictions(df, max_group_rows=10).collect()))
-    assert by_window == by_range
-    a = sorted(map(tuple, ranking.ndcg_per_user(df).collect()))
-    b = sorted(map(tuple, ranking.ndcg_per_user(df, max_group_rows=10).collect()))
-    assert [x[:1] + tuple(round(v, 9) for v in x[1:3]) + x[3:] for x in a] == \
-        [x[:1] + tuple(round(v, 9) for v in x[1:3]) + x[3:] for x in b]
+    ranked = ranking.ranked_predictions(df).collect()
+    assert len(ranked) == len(rows)
+    own = [r for r in ranked if r.userId == 1]
+    by_score = sorted(own, key=lambda r: (-r.prediction, r.movieId))
+    assert [r.predicted_rank for r in by_score] == list(range(1, 400))
+    by_rating = sorted(own, key=lambda r: (-r.rating, r.movieId))
+    assert [r.ideal_rank for r in by_rating] == list(range(1, 400))
