@@ -37,11 +37,12 @@ def write_ratings_by_year(ratings: DataFrame, path: str, time_col: str = "timest
 
     Dynamic partition overwrite replaces only the years present in
     ``ratings``; other years already in the table stay as they are.  Rows are
-    clustered by year before writing so each task writes few files.
+    clustered by year before writing so each task writes few files, and adaptive
+    execution splits a large year over several tasks.
     """
     out = ratings.withColumn("year", utc_year(time_col))
     (
-        out.repartition("year")
+        out.hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
@@ -60,10 +61,6 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def record_run(spark: SparkSession, path: str, info: dict) -> None:
     """Append one JSON line describing a job run (settings, time) to a small run log table."""
     row = {"run_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), "info": json.dumps(info, sort_keys=True)}

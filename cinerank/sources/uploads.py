@@ -87,7 +87,8 @@ def parse_rating_lines(files: DataFrame, deduplicate: bool = True) -> DataFrame:
         return F.when(pos > 0, F.trim(F.try_element_at(F.col("_fields"), F.greatest(pos, F.lit(1)))))
 
     u, m, r, t = (field(n) for n in RATING_FIELDS)
-    rating_value = r.try_cast("double")
+    # A cast alone would also take suffixes such as "4d".
+    rating_value = F.when(r.rlike(r"^[+-]?[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?$|^[+-]?[0-9]+\.$"), r.try_cast("double"))
     header_ok = F.lit(True)
     for name in RATING_FIELDS:
         header_ok = header_ok & (F.col(f"_pos_{name}") > 0)
