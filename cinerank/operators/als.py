@@ -17,6 +17,7 @@ from cinerank.functions.columns import dot
 from cinerank.session import ensure_checkpoint_dir
 
 MAX_ID = 2147483647
+ROWS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,14 @@ class FactorSettings:
         return asdict(self)
 
 
-def check_ids(df: DataFrame, user: str = "userId", item: str = "movieId") -> None:
-    """Raise a clear error before fitting if an id is null or outside 1..2^31-1.
+def check_ids(df: DataFrame, user: str = "userId", item: str = "movieId") -> int:
+    """Raise a clear error before fitting if an id is null or beyond 32 bits; returns the number of rows.
 
     ALS indexes users and items by 32-bit integers.  Wider keys should be
     mapped to dense indexes first (``cinerank.operators.ids``).
     """
     stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col(user).isNull(), 1)).alias("null_users"),
         F.count(F.when(F.col(item).isNull(), 1)).alias("null_items"),
         F.min(user).alias("min_user"), F.max(user).alias("max_user"),
@@ -64,15 +66,17 @@ def check_ids(df: DataFrame, user: str = "userId", item: str = "movieId") -> Non
             raise ValueError(
                 f"ALS needs 32-bit ids but {name} ranges over [{lo}, {hi}]; map ids to dense indexes first"
             )
+    return stats["n"]
 
 
-def default_blocks(spark) -> int:
-    return max(10, min(spark.sparkContext.defaultParallelism, 1000))
+def default_blocks(n_rows: int) -> int:
+    """Blocks of at most about two million ratings, the same on every cluster."""
+    return max(10, -(-n_rows // ROWS_PER_BLOCK))
 
 
 def make_als(settings: FactorSettings = FactorSettings(), user: str = "userId", item: str = "movieId",
-             rating: str = "rating", cold_start: str = "nan", spark=None) -> ALS:
-    blocks = default_blocks(spark) if spark is not None else 10
+             rating: str = "rating", cold_start: str = "nan", n_rows: int = 0) -> ALS:
+    blocks = default_blocks(n_rows)
     return ALS(
         rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
         implicitPrefs=settings.implicit, alpha=settings.alpha, nonnegative=settings.nonnegative,
@@ -85,10 +89,9 @@ def make_als(settings: FactorSettings = FactorSettings(), user: str = "userId",
 def fit_als(ratings: DataFrame, settings: FactorSettings = FactorSettings(), user: str = "userId",
             item: str = "movieId", rating: str = "rating", validate: bool = True) -> ALSModel:
     """Fit ALS on (user, item, rating) rows; repeated rows count as separate ratings."""
-    if validate:
-        check_ids(ratings, user, item)
+    n_rows = check_ids(ratings, user, item) if validate else ratings.count()
     ensure_checkpoint_dir(ratings.sparkSession)
-    als = make_als(settings, user, item, rating, spark=ratings.sparkSession)
+    als = make_als(settings, user, item, rating, n_rows=n_rows)
     return als.fit(ratings.select(user, item, rating))
 
 
