@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 UNITS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED = 1_000_000
-BYTES = None  # the last piece of a path that ends in byte fallback: nothing merges with it
+BYTES = -1  # stands for the last piece of a path that ends in byte fallback: nothing merges with it
+PREFIX = -1  # stands for the id of a string that only begins pieces
 
 
 class Transducer:
@@ -48,8 +49,9 @@ class Transducer:
             else:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.output.append(piece.replace(BLANK, " ").encode())
-        self.prefixes = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
-        self.arcs: dict[tuple[str | None, str], bool] = {}  # whether the weight is finite, as far as known
+        self.lexicon = {piece[:i]: PREFIX for piece in self.ids for i in range(1, len(piece))} | self.ids
+        self.pieces = {i: piece for piece, i in self.ids.items()}
+        self.arcs: dict[int, bool] = {}  # whether the weight is finite, as far as known, by both ids in one number
         self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -62,35 +64,54 @@ class Transducer:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def weight(self, left: str | None, right: str) -> float:
+    def weight(self, left: int, right: int) -> float:
         """Weight of the arc to piece ``right`` after piece ``left``."""
-        if right not in self.ids:
-            return float("inf")
-        kept = self.merged(right) == [right] if left is BYTES else self.merged(left + right) == [left, right]
-        return 0.0 if kept else float("inf")
+        piece = self.pieces[right]
+        before = [] if left == BYTES else [self.pieces[left]]
+        return 0.0 if self.merged("".join(before) + piece) == [*before, piece] else float("inf")
 
     def shortest_path(self, word: str) -> bytes:
-        """Ids of the only path of finite weight, as little-endian 16-bit numbers."""
-        n, prefixes, arcs = len(word), self.prefixes, self.arcs
-        back: list[tuple[int, str | None]] = [(i - 1, BYTES) for i in range(n + 1)]
-        for start in range(n):
-            left, end = back[start][1], start + 1
-            while end <= n and (piece := word[start:end]) in prefixes:
-                finite = arcs.get((left, piece))
+        """Ids of the only path of finite weight, as little-endian 16-bit numbers.
+
+        The composition with the word is built only where the search goes: on
+        from the longest piece that fits, and back where no arc leads on.  Just
+        one path leads to each place, so a place left once is closed for good.
+        """
+        n, lexicon, arcs, closed = len(word), self.lexicon, self.arcs, set()
+        path, open_arcs = [(0, BYTES)], []
+        while (place := path[-1])[0] < n:
+            start, left = place
+            if len(open_arcs) < len(path):
+                found, end = [], start + 1
+                if word[start] not in self.ids:
+                    found.append((end, BYTES))
+                while end <= n and (piece := lexicon.get(word[start:end])) is not None:
+                    if piece != PREFIX:
+                        found.append((end, piece))
+                    end += 1
+                open_arcs.append(found)
+            found = open_arcs[-1]
+            while found:
+                end, piece = arc = found.pop()
+                if end in closed:
+                    continue
+                finite = piece == BYTES or arcs.get(left << 16 | piece)
                 if finite is None:
-                    finite = arcs[left, piece] = self.weight(left, piece) == 0.0
+                    finite = arcs[left << 16 | piece] = self.weight(left, piece) == 0.0
                 if finite:
-                    back[end] = (start, piece)
-                end += 1
-        out, end = [], len(word)
-        while end:
-            start, piece = back[end]
-            if piece is BYTES:
-                out.extend(self.bytes[b] for b in reversed(word[start:end].encode()))
+                    path.append(arc)
+                    break
             else:
-                out.append(self.ids[piece])
-            end = start
-        return array("H", reversed(out)).tobytes()
+                closed.add(start)
+                path.pop()
+                open_arcs.pop()
+        out = array("H")
+        for end, piece in path[1:]:
+            if piece == BYTES:
+                out.extend(map(self.bytes.__getitem__, word[end - 1].encode()))
+            else:
+                out.append(piece)
+        return out.tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
