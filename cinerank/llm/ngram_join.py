@@ -9,9 +9,10 @@ filled up by the rest of each text.  For the pairs found, each fragment counts
 its own part of the overlap, and the parts are summed per pair.
 
 Documents with equal sets count as one.  Within a group of equal segments only
-links to the group's first member are tried at first; further pairs are tried
-just where members still lie in different components, so a large group of near
-copies never turns into all of its pairs.
+links to the group's first member, or to the first in a block of documents, are
+tried at first; further pairs are tried just where members still lie in
+different components, so a large group of near copies never turns into all of
+its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -108,6 +109,32 @@ def _indexed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
                 names=["doc_id", "size", "digest", "parity", "keys"])
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, block, doc_id): each key once per block of documents, with block null and the key's first document there.
+
+    All documents of a block that share a key follow with that first document
+    as their block.  So a key has no more rows without a block than there are
+    blocks, however many documents have it.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            rows = batch.slice(at, 1000)
+            lists = rows.column("keys")
+            docs = np.repeat(rows.column("doc_id").to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
+            keys = lists.flatten().to_numpy()
+            order = np.lexsort((docs, keys))
+            keys, docs = keys[order], docs[order]
+            first = np.ones(len(keys), bool)
+            first[1:] = keys[1:] != keys[:-1]
+            group = np.cumsum(first) - 1
+            heads = docs[first]
+            shared = np.bincount(group, minlength=len(heads))[group] > 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([keys[first], keys[shared]])),
+                pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(heads[group[shared]], pa.int64())]),
+                pa.array(np.concatenate([heads, docs[shared]]), pa.int64())], names=["key", "block", "doc_id"])
+
+
 def _segments(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     edges = (np.arange(1, COUNTED_FRAGMENTS, dtype=np.float64) * (2.0**64 / COUNTED_FRAGMENTS)).astype(np.uint64)
     for batch in batches:
@@ -170,9 +197,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     classes = stage(whole.join(firsts, ["size", "d0", "d1"]).select("doc_id", "first"), "equal-sets")
     first_of_set = classes.where("doc_id = first").select("doc_id")
 
-    keyed = index.join(first_of_set, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    members = stage(keyed.join(shared.select("key", "head"), "key"), "equal-segments")
+    keyed = index.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys").mapInArrow(
+        _keyed, "key long, block long, doc_id long")
+    group = Window.partitionBy("key", "block")
+    members = stage(
+        keyed.withColumns({"head": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
+        .where("head < last").select("key", "doc_id", "head"), "equal-segments")
 
     involved = members.select("doc_id").distinct()
     sets = stage(index.select("doc_id", "size", "parity").join(involved, "doc_id", "left_semi"), "candidate-sets")
