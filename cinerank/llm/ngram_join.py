@@ -175,6 +175,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: in
     return overlap.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends lie in different components, with these; a node without links is its own."""
+    for end in ("a", "b"):
+        place = joined.select(F.col("node").alias(end), F.col("component").alias("found"))
+        pairs = pairs.join(place, end, "left").withColumn(f"component_{end}", F.coalesce("found", end)).drop("found")
+    return pairs.where("component_a != component_b")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -224,9 +232,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
     rest = apart.withColumnRenamed("key", "k").join(every, (F.col("k") == F.col("key")) & across & _possible(percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _similar(rest.join(stars, ["a", "b"], "left_anti"), sets, segments, percent)
+    rest = stage(rest.join(stars, ["a", "b"], "left_anti"), "pairs-across")
+
+    # One pair for a document and another component joins most of them; what still lies apart is tried in full.
+    one = _apart(rest, joined).groupBy("a", "component_b").agg(F.min("b").alias("b")).select("a", "b")
+    one = stage(one, "pairs-tried")
+    joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(one, sets, segments, percent))), "joined")
+    more = _similar(_apart(rest, joined).select("a", "b").join(one, ["a", "b"], "left_anti"), sets, segments, percent)
 
-    components = connected_components(links.unionByName(more))
+    components = connected_components(joined.toDF("a", "b").unionByName(more))
     return (
         index.select("doc_id", F.col("size").alias("n_shingles"))
         .join(classes, "doc_id", "left")
