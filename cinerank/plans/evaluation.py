@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import evaluation, metrics, ranking, splits
+from cinerank.operators import evaluation, metrics, published_lists, ranking, splits
 from cinerank.operators.predictors import MeanPredictor, leave_part_out_item_mean
-from cinerank.sources import tables
+from cinerank.sources import tables, uploads
 
 SEED = 42
 TRAIN_PCT = 80
@@ -127,3 +127,14 @@ def ranked_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scorable test rows with their predicted and ideal positions."""
     ranked = ranking.ranked_predictions(scored_test_rows(spark, base_dir))
     return ranked.select("userId", "movieId", "rating", "prediction", "predicted_rank", "ideal_rank")
+
+
+def recommendations_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users whose published top ten changed between the two latest runs, to check a release."""
+    return published_lists.list_changes(tables.load_table(spark, base_dir, "recommendation_lists"))
+
+
+def recommendation_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many published recommendations users went on to rate and to like, by uploaded ratings."""
+    rated = uploads.accepted_rating_lines(tables.rating_files(spark, base_dir))
+    return published_lists.list_outcomes(tables.load_table(spark, base_dir, "recommendation_lists"), rated)

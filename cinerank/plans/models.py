@@ -204,6 +204,27 @@ def tuned_validation(spark: SparkSession, base_dir: str, model_dir: str | None =
     return tuning.validate_best(result, validation)
 
 
+def _tuned_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation rows scored by the refit winner of the grid search, NaN where it cannot."""
+    result, validation = _search(spark, base_dir)
+    result.best_model.setColdStartStrategy("nan")
+    return als.score(result.best_model, validation)
+
+
+def tuned_ndcg_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the tuned model ranks each user's validation rows."""
+    return ranking.ndcg_per_user(_tuned_scores(spark, base_dir)).select("userId", "ndcg", "n_items", "n_cold")
+
+
+def tuned_user_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's catalogued validation movies as the tuned model ranks them, with title and genres."""
+    scored = _tuned_scores(spark, base_dir).where(metrics.is_scorable("prediction"))
+    joined = scored.join(tables.catalog(spark, base_dir).select("movieId", "title", "genres"), "movieId")
+    order = [F.col("prediction").desc(), F.col("movieId").asc(), F.col("rating").desc(), F.col("timestamp").asc()]
+    return rank_in_groups(joined, ["userId"], {"position": order}).select(
+        "userId", F.col("position").cast("int"), "movieId", "rating", "timestamp", "prediction", "title", "genres")
+
+
 def repeated_holdout_als(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Mean holdout RMSE of the default model over four fresh 3:1 splits."""
     rows = valid_rows(spark, base_dir)
