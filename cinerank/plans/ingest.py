@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import ids, quality, splits
 from cinerank.plans import loading
-from cinerank.sources import sinks, tables
+from cinerank.sources import loads, sinks, tables
 
 
 def load_ratings_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,15 +19,15 @@ def load_ratings_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
     a skipped-files table beside it (see ``loading.load_rating_files``).
     """
     root = out_dir or sinks.new_run_dir(spark, "rating-uploads")
-    paths = loading.load_rating_files(spark, tables.rating_files(spark, base_dir), root)
-    return spark.read.parquet(paths["ratings"])
+    loading.load_rating_files(spark, tables.rating_files(spark, base_dir), root)
+    return loads.read(spark, root, "ratings")
 
 
 def load_catalog_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage every catalog-file delivery once and return the accepted records."""
     root = out_dir or sinks.new_run_dir(spark, "catalog-uploads")
-    paths = loading.stage_catalog_files(spark, tables.catalog_files(spark, base_dir), root)
-    return spark.read.parquet(paths["staging"])
+    loading.stage_catalog_files(spark, tables.catalog_files(spark, base_dir), root)
+    return loads.read(spark, root, "staging")
 
 
 def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,11 +64,6 @@ def upsert_catalog(spark: SparkSession, base_dir: str, table_root: str | None =
     return loading.read_table(spark, root).select("movieId", "title", "genres", "updated_at")
 
 
-def orphan_free_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = quality.with_rejection_reason(tables.ratings(spark, base_dir), tables.catalog(spark, base_dir))
-    return rows.where(F.col("reason").isNull()).drop("reason")
-
-
 def index_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dense 0..n-1 indexes for user ids and for movie ids, written as a table and read back."""
     path = os.path.join(out_dir or sinks.new_run_dir(spark, "id-index"), "ids")

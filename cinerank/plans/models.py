@@ -17,7 +17,7 @@ from cinerank.functions.dense import rank_in_groups
 from cinerank.operators import als, evaluation, metrics, profile, ranking, recommend, splits, tuning
 from cinerank.operators.profile import distinct_items_per_user
 from cinerank.plans.evaluation import SEED, TRAIN_PCT, valid_rows
-from cinerank.sources import sinks, tables, uploads
+from cinerank.sources import sinks, tables, uploads, versioned
 
 DEFAULT = als.FactorSettings()
 TOP_N = 10
@@ -170,13 +170,16 @@ def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[Data
 
 
 def publish_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build all lists, replace the published table as a whole, log the run, and read the table back."""
+    """Build all lists, publish them as the table's next version, log the run, and read the table back.
+
+    Readers (``versioned.read_current``) see the previous lists until the new ones are complete.
+    """
     lists, settings = build_recommendation_lists(spark, base_dir)
     root = out_dir or sinks.new_run_dir(spark, "recommendations")
     table = os.path.join(root, "recommendations")
-    sinks.replace_table(lists, table)
+    versioned.write_next(lists, table, max(versioned.versions(spark, table), default=0))
     sinks.record_run(spark, os.path.join(root, "runs"), {"job": "publish_recommendations", **settings.as_dict()})
-    return spark.read.parquet(table)
+    return versioned.read_current(spark, table)[0]
 
 
 def _search(spark: SparkSession, base_dir: str):

@@ -87,10 +87,6 @@ def ratings_columns(df: DataFrame) -> DataFrame:
     return df.select("userId", "movieId", "rating", "timestamp")
 
 
-def with_valid_flag(df: DataFrame, rating_col: str = "rating") -> DataFrame:
-    return df.withColumn("is_valid", is_valid_rating(rating_col))
-
-
 def empty_like(df: DataFrame) -> DataFrame:
     """A zero-row frame with the same schema (the identity of a union)."""
     return df.where(F.lit(False))

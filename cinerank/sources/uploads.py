@@ -158,6 +158,8 @@ def _csv_records(bodies: pd.Series) -> pd.Series:
             return []
         if body.startswith(BOM):
             body = body[1:]
+        # An unclosed quote makes the rest of a file one field, of any length; its record is rejected later.
+        csv.field_size_limit(max(csv.field_size_limit(), len(body)))
         records = list(csv.reader(io.StringIO(body, newline="")))
         return [
             {"record_no": i, "n_fields": len(rec), "fields": rec}

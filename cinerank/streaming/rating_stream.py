@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.functions.columns import utc_day
 from cinerank.sources.uploads import parse_rating_lines
+from cinerank.sources.versioned import exists
 
 LATENESS_SECONDS = 259200
 
@@ -129,12 +130,11 @@ def start_daily_volume(files: DataFrame, out_dir: str, checkpoint_dir: str, late
 
     A line is too late when its timestamp is more than ``lateness_seconds``
     before the greatest accepted timestamp among files that arrived strictly
-    earlier.  Each micro-batch computes, per file, that threshold from the
-    running maximum of earlier batches (a one-row state table per batch) and
-    the files earlier in the same batch; kept lines add to their day and
-    too-late lines to the day's drop count.  A day is emitted to ``closed/``
-    once the threshold passes its end; ``read_daily_volume`` gives the final
-    counts of every day.
+    earlier.  ``marks/`` keeps the greatest timestamp of each arrival time, so
+    files that arrive at once are judged alike even in different micro-batches.
+    Kept lines add to their day and too-late lines to the day's drop count.  A
+    day is emitted to ``closed/`` once the threshold passes its end;
+    ``read_daily_volume`` gives the final counts of every day.
     """
     spark = files.sparkSession
     lines = parsed_lines(files).where(F.col("reason").isNull())
@@ -142,47 +142,39 @@ def start_daily_volume(files: DataFrame, out_dir: str, checkpoint_dir: str, late
     parts_dir = os.path.join(out_dir, "parts")
     closed_dir = os.path.join(out_dir, "closed")
 
-    def previous_max(batch_id: int):
-        try:
-            marks = spark.read.parquet(marks_dir)
-        except Exception:
-            return None
-        row = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
-        return row[0] if row else None
+    def before(folder: str, schema: str, batch_id: int) -> DataFrame:
+        """Rows that earlier batches wrote; a replayed batch doesn't see its own."""
+        if not exists(spark, folder):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(f"{schema}, batch bigint").parquet(folder).where(F.col("batch") < batch_id).drop("batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            prior = previous_max(batch_id)
-            per_file = batch.groupBy("received_at").agg(F.max("timestamp").alias("_file_max"))
+            own = batch.groupBy("received_at").agg(F.max("timestamp").alias("max_ts"))
+            marks = before(marks_dir, "received_at timestamp_ntz, max_ts bigint", batch_id)
+            first = F.lit(own.agg(F.min("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
+            # Marks before this batch's first arrival matter only by their maximum.
+            older = marks.where(F.col("received_at") < first).agg(F.max("max_ts")).first()[0]
+            near = marks.where(F.col("received_at") >= first).unionByName(own)
+            # One row per arrival time from this batch's first on: the window spans a handful of rows.
             earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-            # One row per file arrival time in this batch: the window spans a handful of rows.
-            per_file = per_file.withColumn("_earlier_max", F.max("_file_max").over(earlier))
-            threshold = F.greatest(F.col("_earlier_max"), F.lit(prior).cast("bigint"))
-            marked = batch.join(per_file.select("received_at", threshold.alias("_threshold")), "received_at", "left")
-            late = F.coalesce(F.col("timestamp") < F.col("_threshold") - lateness_seconds, F.lit(False))
+            limits = near.groupBy("received_at").agg(F.max("max_ts").alias("max_ts")).select(
+                "received_at", F.greatest(F.max("max_ts").over(earlier), F.lit(older).cast("bigint")).alias("_earlier_max"))
+            marked = batch.join(limits, "received_at", "left")
+            late = F.coalesce(F.col("timestamp") < F.col("_earlier_max") - lateness_seconds, F.lit(False))
             parts = marked.select(utc_day("timestamp").alias("day"), "userId", late.alias("late"))
             _write_batch(
                 parts.groupBy("day", "userId", "late").agg(F.count(F.lit(1)).alias("n")), parts_dir, batch_id
             )
-            new_max = batch.agg(F.max("timestamp")).first()[0]
-            known = [v for v in (prior, new_max) if v is not None]
-            mark = max(known) if known else None
-            spark.createDataFrame([(mark,)], "max_ts bigint").write.mode("overwrite").parquet(
-                _batch_dir(marks_dir, batch_id))
-            if mark is not None:
-                closed_before = mark - lateness_seconds
-                summary = _daily_summary(spark.read.parquet(parts_dir).where(F.col("batch") <= batch_id))
+            _write_batch(own, marks_dir, batch_id)
+            newest = marks.unionByName(own).agg(F.max("max_ts")).first()[0]
+            if newest is not None:
+                emitted = before(closed_dir, "day date", batch_id)
                 # A day closes when the lateness threshold has passed its end.
-                done = summary.where(
-                    (F.unix_date("day").cast("bigint") + 1) * 86400 <= F.lit(closed_before)
-                )
-                try:
-                    emitted = spark.read.parquet(closed_dir).where(F.col("batch") < batch_id).select("day")
-                    done = done.join(emitted, "day", "left_anti")
-                except Exception:
-                    pass
-                _write_batch(done, closed_dir, batch_id)
+                ended = (F.unix_date("day").cast("bigint") + 1) * 86400 <= F.lit(newest - lateness_seconds)
+                done = spark.read.parquet(parts_dir).where((F.col("batch") <= batch_id) & ended)
+                _write_batch(_daily_summary(done.join(emitted, "day", "left_anti")), closed_dir, batch_id)
         finally:
             batch.unpersist()
 

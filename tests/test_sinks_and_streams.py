@@ -53,11 +53,11 @@ UPLOADS = [
 ]
 
 
-def _run_two_legs(spark, scratch, start):
+def _run_two_legs(spark, scratch, start, uploads=UPLOADS):
     landing = os.path.join(scratch, "landing")
     checkpoint = os.path.join(scratch, "checkpoint")
     for lo, hi in ((0, 2), (2, 4)):
-        _land(landing, UPLOADS[lo:hi], lo)
+        _land(landing, uploads[lo:hi], lo)
         stream = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
         start(stream, checkpoint).awaitTermination()
 
@@ -91,3 +91,20 @@ def test_daily_volume_drops_too_late_lines(spark, scratch):
     _run_two_legs(spark, scratch, lambda s, c: rating_stream.start_daily_volume(s, out, c))
     got = {r.day: (r.n_ratings, r.n_users, r.n_dropped) for r in rating_stream.read_daily_volume(spark, out).collect()}
     assert got == {dt.date(2024, 1, 10): (2, 2, 0), dt.date(2024, 1, 11): (3, 2, 0), dt.date(2024, 1, 3): (0, 0, 1)}
+    closed = spark.read.parquet(os.path.join(out, "closed")).collect()
+    assert [(r.day, r.n_dropped) for r in closed] == [(dt.date(2024, 1, 3), 1)]
+
+
+def test_files_that_arrive_at_once_are_judged_alike(spark, scratch):
+    # Made-up deliveries: the second and third arrive together but come in different batches.
+    at = dt.datetime(2024, 1, 20)
+    uploads = [("a.csv", at - dt.timedelta(days=1), _files(0, [(1, 1, 4.0, BASE + 5 * DAY)])),
+               ("b.csv", at, _files(0, [(1, 2, 4.0, BASE + 19 * DAY)])),
+               ("c.csv", at, _files(0, [(2, 1, 3.0, BASE + 4 * DAY), (2, 2, 3.0, BASE)])),
+               ("late.csv", at - dt.timedelta(days=21), _files(0, [(3, 1, 2.0, BASE)]))]
+    out = os.path.join(scratch, "daily")
+    _run_two_legs(spark, scratch, lambda s, c: rating_stream.start_daily_volume(s, out, c), uploads)
+    got = {r.day: (r.n_ratings, r.n_dropped) for r in rating_stream.read_daily_volume(spark, out).collect()}
+    first = dt.datetime.fromtimestamp(BASE, dt.timezone.utc).date()
+    day = lambda n: first + dt.timedelta(days=n)
+    assert got == {day(0): (1, 1), day(4): (1, 0), day(5): (1, 0), day(19): (1, 0)}
