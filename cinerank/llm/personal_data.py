@@ -33,14 +33,21 @@ NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+"
 # A phone number by its usual groups of digits, to tell it from other numbers right after it.
 GROUPED_PHONE = r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"
+# Addresses and card numbers within a longer run of numbers, by the first number of each, so that they may overlap.
+# A card is one group of digits or has the groups printed on cards; the last pattern is for those of 19 digits.
+WITHIN = (
+    ("ip", r"(?<![0-9])(?=([0-9]++(?:\.[0-9]++){3}))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{12,19}(?![0-9])|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![0-9])|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}(?![0-9])))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3}(?![0-9])))[0-9]"),
+)
 SECRET_NAMES = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential")
 KINDS = (*PATTERNS, "secret")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Every leftmost match as (value, gap, before): the text since the last match, its length and its end."""
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern, -1), lambda value, gap: F.struct(
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Every leftmost match as (value, gap, before): its ``group``, and length and end of the text since the last match."""
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.split(text, pattern, -1), lambda value, gap: F.struct(
         value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(24)).alias("before")))
     return F.filter(pairs, lambda m: m["value"].isNotNull())  # the last gap has no match after it
 
@@ -69,13 +76,16 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(matches: Column, kind: int, valid) -> Column:
-    """Positions of the valid matches, in code points with the end exclusive."""
+def _spans(matches: Column, kind: int, valid, taken: int | None = None) -> Column:
+    """Positions of the valid matches, in code points with the end exclusive.
+
+    ``taken`` is how many characters each match used up, if not its whole value.
+    """
     def step(state: Column, m: Column) -> Column:
         start = state["at"] + m["gap"]
         end = start + F.length(m["value"])
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(valid(m), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.struct((end if taken is None else start + taken).alias("at"), F.when(valid(m), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
     return F.when(F.size(matches) > 0, F.aggregate(matches, none, step, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
@@ -145,8 +155,8 @@ def find(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Add ``base_spans`` and ``spans`` to every row of ``docs``; a null text holds nothing.
 
     A span is (start, kind, end), kind an index into ``KINDS``; both arrays are
-    in order.  ``spans`` also holds secrets, and phone numbers run together with
-    other numbers, where they overlap no base span.
+    in order.  ``spans`` also holds secrets, and addresses, card and phone numbers
+    run together with other numbers, where they overlap no base span.
     ``weights`` come from ``learn_secrets``, by default on the same rows.
     """
     weights = learn_secrets(docs) if weights is None else weights
@@ -162,10 +172,17 @@ def find(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     phones = _spans(F.col("_grouped"), KINDS.index("phone"), lambda m: F.lit(True))
     spans = [_spans(F.col(f"_{kind}"), i, lambda m, kind=kind: _valid(kind, m["value"])) for i, kind in enumerate(PATTERNS)]
     secrets = _spans(F.col("_secret"), len(PATTERNS), lambda m: _is_secret(m, weights)) if weights else F.array().cast(SPAN)
+
+    def within(kind: str, pattern: str) -> Column:
+        """Looked for only where a base match was no valid address or card number."""
+        failed = F.exists(f"_{kind}", lambda m: ~_valid(kind, m["value"]))
+        matches = F.when(failed, _matches(text, pattern, 1)).otherwise(none)
+        return _spans(matches, KINDS.index(kind), lambda m: _valid(kind, m["value"]), taken=1)
+
     overlaps = lambda s: F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     return (
         docs.withColumns(found)
-        .withColumns({"base_spans": F.sort_array(F.concat(*spans)), "_more": F.concat(secrets, phones)})
+        .withColumns({"base_spans": F.sort_array(F.concat(*spans)), "_more": F.concat(secrets, phones, *[within(*x) for x in WITHIN])})
         .withColumn("spans", F.sort_array(F.concat("base_spans", F.filter("_more", lambda s: ~overlaps(s)))))
         .drop(*found, "_more")
     )
