@@ -32,6 +32,7 @@ from cinerank.llm.staging import stage
 # Pre-tokenisation pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256  # one id wherever a text holds it, as in the vocabulary's JSON file
 QUEUES = 4096
 SHARES = 2**20
 CACHED_WORDS = 1_000_000
@@ -43,28 +44,37 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
         self._words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return array("H", self._bpe.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """A single space before a word always starts a new pre-token, so words can be encoded apart.
+        """A space after anything but white space always starts a new pre-token, so words can be encoded apart.
 
-        Runs of spaces form tokens of their own; texts that hold one are encoded whole.
+        Runs of white space form tokens of their own; texts where a space ends
+        or continues one are encoded whole.
         """
+        if SPECIAL in text:
+            return array("H", self._bpe.encode(text, allowed_special="all")).tobytes()
         if "  " in text or not text:
             return self._ids(text)
         known = self._words
         if len(known) > CACHED_WORDS:
             known.clear()
         first, *rest = text.split(" ")
+        if rest and first[-1:].isspace():
+            return self._ids(text)
         out = [self._ids(first)]
-        for word in rest:
+        for i, word in enumerate(rest, 1):
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = self._ids(" " + word)
+                ids = self._ids(" " + word)
+                if not word[-1:].isspace():
+                    known[word] = ids
+                elif i < len(rest):
+                    return self._ids(text)
             out.append(ids)
         return b"".join(out)
 

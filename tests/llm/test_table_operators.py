@@ -55,6 +55,14 @@ def test_packing_covers_every_token_in_the_mixture(spark, tokenizer_dir):
         assert abs(share(half, s) - share(pieces, s) / total * 1024 * (len(fill) // 2)) < 3 * 64
 
 
+def test_ids_equal_those_of_the_vocabulary_in_odd_texts(tokenizer_dir):
+    bpe = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    encoder = mixture_packing.Encoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    texts = ["a <|endoftext|> b<|endoftext|>", "a \u00a0 \u00a0 b", "a\n \n b", "\u00a0 a", "a b\n", "a b\n c", "\n", "<|endof text|>"]
+    for text in texts * 2:  # the second time with remembered words
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == bpe.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/x y\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b", None), (4, "http://c", ""),
              (5, "http://d", "long " * 50000)] + [(10 + i, f"http://e/{i}", f"<html>page {i} of many</html>") for i in range(50)]
