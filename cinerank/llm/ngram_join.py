@@ -183,6 +183,25 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
     return pairs.where("component_a != component_b")
 
 
+def _unique(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id of its own."""
+    counts = docs.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return not counts.agg(F.max((F.col("n") > 1) | F.col("id").isNull())).first()[0]
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for every row, written out, as a second reading might number them otherwise."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _row_groups(numbered: DataFrame, n: int, percent: int) -> DataFrame:
+    """(_row, doc_id, n_shingles, first): ``first`` has the smallest doc_id of the row's group and its _row."""
+    groups = _groups(numbered.select(F.col("_row").alias("doc_id"), "text"), n, percent).withColumnRenamed("doc_id", "_row")
+    placed = stage(groups.join(numbered.select("_row", F.col("doc_id").cast("long").alias("doc_id")), "_row"), "row-groups")
+    firsts = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return placed.join(firsts, "component_id").drop("component_id")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -190,9 +209,27 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more are
     linked, and a component is named by its smallest doc_id.  Documents without
     words, null texts included, have no n-grams and stay alone.  Rows that
-    repeat a doc_id count as one document of their own text each, so ids should
-    be unique.  ``percent`` must be 70 or more.
+    repeat a doc_id are documents of their own; a table that has any is copied
+    once to number its rows.  ``percent`` must be 70 or more.
     """
+    rows = docs.select("doc_id", "text")
+    if _unique(rows):
+        return _groups(rows, n, percent)
+    return _row_groups(_numbered(rows), n, percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The row with the smallest doc_id of each group that ``near_duplicates`` finds; one of them if it is repeated."""
+    if _unique(docs):
+        copies = _groups(docs.select("doc_id", "text"), n, percent).where("doc_id != component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    copies = _row_groups(numbered, n, percent).where("_row != first._row").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+
+
+def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of rows with unique ids."""
     if percent < 70:
         raise ValueError("percent must be at least 70")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
