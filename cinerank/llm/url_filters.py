@@ -50,15 +50,38 @@ def normal_form(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, name: Column) -> Column:
+        return F.when(name == ".", taken).when(name == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))).otherwise(
+            F.concat(taken, F.array(name)))
+
+    names = F.slice(F.split(path, "/"), F.lit(2), F.greatest(F.size(F.split(path, "/")) - 1, F.lit(0)))
+    return F.when(path.contains("/."), F.array_join(F.aggregate(names, F.array(F.lit("")), step), "/")).otherwise(path)
+
+
+def resolve(link: Column, page: Column) -> Column:
+    """Address that a link in the HTML of ``page`` leads to; null for schemes without a host, such as mailto."""
+    link = F.regexp_replace(link, r"(?i)&(?:amp|#0*38|#x0*26);", "&")
+    site, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
+    folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
+    own, rest = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)[?#].*$", 0)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(link.startswith("#"), page)
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .otherwise(F.concat(site, _without_dots(F.when(link.startswith("/"), own).otherwise(F.concat(folder, own))), rest))
+    )
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """(a, b) pairs of normal forms from each page (url, html) to its canonical link and redirect target."""
     target = lambda word, pattern: F.when(F.contains(F.lower("html"), F.lit(word)), F.regexp_extract("html", pattern, 1))
     links = pages.select("url", F.explode(F.array(target("canonical", CANONICAL), target("refresh", REFRESH))).alias("to"))
-    absolute = F.when(F.col("to").contains("://"), F.col("to")).when(
-        F.col("to").startswith("/") & ~F.col("to").startswith("//"),
-        F.concat(F.lit("http://"), host_of(F.col("url")), F.col("to")))
     return links.where("to != ''").select(
-        normal_form(F.col("url")).alias("a"), normal_form(absolute).alias("b")).where("a != b")
+        normal_form(F.col("url")).alias("a"), normal_form(resolve(F.col("to"), F.col("url"))).alias("b")).where("a != b")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], edges: DataFrame | None = None) -> DataFrame:

@@ -99,3 +99,20 @@ def test_url_decisions_follow_aliases(spark):
     assert [found[i].verdict for i in (5, 6, 7)] == ["block"] * 3
     assert found[8].verdict == "allow" and found[9].verdict == "block"  # allow wins for aliases, a page's own rule for itself
     assert found[11].verdict == "allow"
+
+
+def test_links_are_resolved_against_their_page(spark):
+    page = "https://shop.net/list/old?id=1"
+    links = {
+        "//other.org/x": "other.org/x", "item.html": "shop.net/list/item", "?id=2": "shop.net/list/old?id=2",
+        "/top?next=http://a.org/": "shop.net/top?next=http://a.org/", "../up/./b": "shop.net/up/b", "../../../c": "shop.net/c",
+        "http://other.org/x?b=2&amp;a=1": "other.org/x?a=1&b=2", "#part": None, "mailto:x": None,
+    }
+    for html in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        pages = spark.createDataFrame([(page, html.format(x)) for x in links], "url string, html string")
+        found = {r.b for r in url_filters.alias_edges(pages).collect()}
+        assert found == set(links.values()) - {None}
+    pages = [(1, "http://mirror.net/a", '<link rel="canonical" href="//bad.org/a?x=1&amp;y=2">'), (2, "http://bad.org/a?x=1&y=2", None),
+             (3, "http://mirror.net", '<link rel="canonical" href="a">')]
+    found = url_filters.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block"}
