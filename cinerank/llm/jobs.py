@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (language_id, mixture_packing, ngram_join, personal_data, piece_transducer,
-                          quality_classifier, quality_rules, topk_search, url_filters, warc)
+                          quality_classifier, quality_rules, topk_search, url_filters, vector_duplicates, warc)
 from cinerank.llm.url_filters import Rule
 from cinerank.sources.tables import load_table
 
@@ -83,3 +83,9 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned decision list keeps it."""
     judged = quality_rules.judge(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors with one label whose cosine is 0.98 or more; the smallest id of each group is kept."""
+    groups = vector_duplicates.near_duplicates(load_table(spark, base_dir, "embeddings"), "vec_id", "embedding", "label")
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
