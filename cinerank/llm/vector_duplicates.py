@@ -162,13 +162,15 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, label_col:
                            F.explode(F.slice("nearest", 1, LISTED)).alias("pivot"))
     one_list = ["label", "length", "pivot"]
     sizes = nodes.select("label", F.size("vector").alias("length"), F.explode(F.slice("nearest", 1, LISTED)).alias("pivot"))
-    sizes = sizes.groupBy(*one_list).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    sizes = stage(sizes.groupBy(*one_list).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1"),
+                  "long-lists")
     dealt = entries.join(sizes, one_list, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = dealt.select(*one_list, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                        "block", "node", "copies", "vector", "nearest")
-    found = stage(met.groupBy(*one_list, "low", "high").applyInArrow(
+    comparison = [*one_list, "low", "high"]  # each is dealt out on its own, also if the lists were joined by their keys
+    found = stage(met.repartition(*comparison).groupBy(*comparison).applyInArrow(
         lambda table: _compared(table, least), "node long, n_links long, root long"), "vector-links")
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
