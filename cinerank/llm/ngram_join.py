@@ -10,9 +10,9 @@ its own part of the overlap, and the parts are summed per pair.
 
 Documents with equal sets count as one.  Within a group of equal segments only
 links to the group's first member, or to the first in a block of documents, are
-tried at first; further pairs are tried just where members still lie in
-different components, so a large group of near copies never turns into all of
-its pairs.
+tried at first, then one link between each component there and the next.
+Further pairs are tried just where members still lie in different components,
+so a large group of near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.staging import stage
+from cinerank.llm.staging import stage, staged
 
 COUNTED_FRAGMENTS = 8
+PARITY_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FIRST_SIZE = 8  # sets up to this size form the first size class; each further one reaches half as far again
 
@@ -91,8 +92,8 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the n-grams that fall on it: sets differ in at least as many n-grams as bits."""
-    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    """Bits that are each the parity of the n-grams that fall on it: sets differ in at least as many n-grams as bits."""
+    odd = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -158,7 +159,8 @@ def _named(sets: DataFrame, side: str, *others: str) -> DataFrame:
 
 def _possible(percent: int) -> Column:
     """Whether sizes and parities leave room for the similarity; never false for a similar pair."""
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(4)), F.lit(0))
+    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)),
+                    F.lit(0))
     return (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
         (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
 
@@ -175,12 +177,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: in
     return overlap.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose ends lie in different components, with these; a node without links is its own."""
-    for end in ("a", "b"):
-        place = joined.select(F.col("node").alias(end), F.col("component").alias("found"))
-        pairs = pairs.join(place, end, "left").withColumn(f"component_{end}", F.coalesce("found", end)).drop("found")
-    return pairs.where("component_a != component_b")
+def _split_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """(key, doc_id, component, low) of the segment groups in several components, ``low`` being the first of them."""
+    placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(split.select("key", "low"), "key")
 
 
 def _unique(docs: DataFrame) -> bool:
@@ -221,7 +223,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The row with the smallest doc_id of each group that ``near_duplicates`` finds; one of them if it is repeated."""
     if _unique(docs):
-        copies = _groups(docs.select("doc_id", "text"), n, percent).where("doc_id != component_id").select("doc_id")
+        copies = stage(_groups(docs.select("doc_id", "text"), n, percent).where("doc_id != component_id").select("doc_id"), "copies")
         return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     numbered = _numbered(docs)
     copies = _row_groups(numbered, n, percent).where("_row != first._row").select("_row")
@@ -233,23 +235,25 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     if percent < 70:
         raise ValueError("percent must be at least 70")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    index = stage(rows.mapInArrow(
+    index = rows.mapInArrow(
         lambda batches: _indexed(batches, n, percent),
-        "doc_id long, size long, digest array<long>, parity array<long>, keys array<long>"), "ngram-index")
-
-    whole = index.select("doc_id", "size", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")).where("size > 0")
-    firsts = whole.groupBy("size", "d0", "d1").agg(F.min("doc_id").alias("first"))
-    classes = stage(whole.join(firsts, ["size", "d0", "d1"]).select("doc_id", "first"), "equal-sets")
-    first_of_set = classes.where("doc_id = first").select("doc_id")
-
-    keyed = index.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys").mapInArrow(
-        _keyed, "key long, block long, doc_id long")
-    group = Window.partitionBy("key", "block")
-    members = stage(
-        keyed.withColumns({"head": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
-        .where("head < last").select("key", "doc_id", "head"), "equal-segments")
-
-    involved = members.select("doc_id").distinct()
+        "doc_id long, size long, digest array<long>, parity array<long>, keys array<long>")
+    with staged(index, "ngram-index") as keyed:
+        index = stage(keyed.drop("keys"), "ngram-sets")
+        whole = index.select("doc_id", "size", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")).where("size > 0")
+        firsts = whole.groupBy("size", "d0", "d1").agg(F.min("doc_id").alias("first"))
+        classes = stage(whole.join(firsts, ["size", "d0", "d1"]).select("doc_id", "first"), "equal-sets")
+        # Small tables that are written first have a known size, and the large ones joined with them stay in place.
+        first_of_set = stage(classes.where("doc_id = first").select("doc_id"), "distinct-sets")
+
+        segment_rows = keyed.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys").mapInArrow(
+            _keyed, "key long, block long, doc_id long")
+        group = Window.partitionBy("key", "block")
+        members = stage(
+            segment_rows.withColumns({"head": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
+            .where("head < last").select("key", "doc_id", "head"), "equal-segments")
+
+    involved = stage(members.select("doc_id").distinct(), "documents-involved")
     sets = stage(index.select("doc_id", "size", "parity").join(involved, "doc_id", "left_semi"), "candidate-sets")
     segments = stage(rows.join(involved, "doc_id", "left_semi").mapInArrow(
         lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>"), "segments")
@@ -258,24 +262,25 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     links = stage(_similar(stars, sets, segments, percent), "links")
     joined = stage(connected_components(links), "joined")
 
-    # Pairs of one segment group that still lie in different components.  One side
-    # leaves out the group's first component, which holds most of a large group.
-    placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage(placed.join(split.select("key", "low"), "key").join(sets, "doc_id"), "split-groups")
+    # In each segment group that still lies in several components, they are strung together by one pair each.
+    # Groups overlap and pick other documents, so this joins most that belong together.
+    ends = _split_groups(members, joined).groupBy("key", "component").agg(
+        F.min(F.struct(F.xxhash64("key", "doc_id").alias("lot"), "doc_id")).alias("end"))
+    before = F.lag("end.doc_id").over(Window.partitionBy("key").orderBy("end"))
+    strung = ends.select(before.alias("a"), F.col("end.doc_id").alias("b")).where("a is not null").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    strung = stage(strung, "pairs-strung")
+    joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(strung, sets, segments, percent))), "joined")
+
+    # What is still apart is tried in full.  One side leaves out the group's first component.
+    placed = stage(_split_groups(members, joined).join(sets, "doc_id"), "split-groups")
     apart = _named(placed.where("component != low"), "a", "key", F.col("component").alias("component_a"))
     every = _named(placed, "b", "key", "low", F.col("component").alias("component_b"))
     across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
     rest = apart.withColumnRenamed("key", "k").join(every, (F.col("k") == F.col("key")) & across & _possible(percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = stage(rest.join(stars, ["a", "b"], "left_anti"), "pairs-across")
-
-    # One pair for a document and another component joins most of them; what still lies apart is tried in full.
-    one = _apart(rest, joined).groupBy("a", "component_b").agg(F.min("b").alias("b")).select("a", "b")
-    one = stage(one, "pairs-tried")
-    joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(one, sets, segments, percent))), "joined")
-    more = _similar(_apart(rest, joined).select("a", "b").join(one, ["a", "b"], "left_anti"), sets, segments, percent)
+    tried = stars.unionByName(strung)
+    more = _similar(rest.join(tried, ["a", "b"], "left_anti"), sets, segments, percent)
 
     components = connected_components(joined.toDF("a", "b").unionByName(more))
     return (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,3 +29,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_folder(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stage`` for a large table that is deleted at the end of the block; what it led to must be written by then."""
+    spark = df.sparkSession
+    folder = new_folder(spark, name)
+    df.write.parquet(f"{folder}/table")
+    yield spark.read.schema(df.schema).parquet(f"{folder}/table")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
