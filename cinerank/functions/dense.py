@@ -6,6 +6,20 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SAMPLES_PER_RANGE = 20
+
+
+def text_cuts(keys: DataFrame, n_buckets: int) -> list[str]:
+    """Limits that cut the distinct texts ``id`` into about equal ranges.
+
+    About twenty texts per range, chosen by their hash, reach the driver.
+    """
+    share = n_buckets * SAMPLES_PER_RANGE / max(1, keys.count())
+    chosen = keys.where(F.pmod(F.xxhash64("id"), F.lit(10**12)) < int(10**12 * share)) if share < 1 else keys
+    sample = sorted((r.id for r in chosen.collect()), key=str.encode)
+    return sorted({sample[i * len(sample) // n_buckets] for i in range(1, n_buckets)} if sample else [], key=str.encode)
 
 
 def dense_index(df: DataFrame, id_col: str, index_col: str = "idx", n_buckets: int | None = None) -> DataFrame:
@@ -18,6 +32,9 @@ def dense_index(df: DataFrame, id_col: str, index_col: str = "idx", n_buckets: i
     position inside its own range.  The result is each key's exact rank, so it
     is the same on every run whatever the range boundaries turn out to be, and
     a recomputed partition after an executor loss gets identical indexes.
+
+    Text is compared byte by byte: names that differ in case or blanks are
+    different, and the order is that of their UTF-8 bytes.
     """
     spark = df.sparkSession
     keys = df.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -25,9 +42,11 @@ def dense_index(df: DataFrame, id_col: str, index_col: str = "idx", n_buckets: i
         n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     n_buckets = max(1, n_buckets)
 
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = keys.approxQuantile("id", probabilities, 0.001) if probabilities else []
-    cuts = sorted(set(cuts))
+    if isinstance(keys.schema["id"].dataType, T.StringType):
+        cuts = text_cuts(keys, n_buckets)
+    else:
+        probabilities = [i / n_buckets for i in range(1, n_buckets)]
+        cuts = sorted(set(keys.approxQuantile("id", probabilities, 0.001))) if probabilities else []
     if cuts:
         cut_array = F.array(*[F.lit(c) for c in cuts])
         bucket = F.size(F.filter(cut_array, lambda c: c <= F.col("id")))

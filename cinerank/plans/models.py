@@ -150,11 +150,8 @@ def cold_user_fallback(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[DataFrame, als.FactorSettings]:
-    """Every user's ten-movie list: model picks with enough ratings, popular picks otherwise."""
-    valid, model = _full_model(spark, base_dir)
-    seen = tables.ratings(spark, base_dir).select("userId", "movieId")
-    cat = tables.catalog(spark, base_dir)
+def recommendation_lists(spark: SparkSession, model, valid: DataFrame, seen: DataFrame, cat: DataFrame) -> DataFrame:
+    """Every user's ten-movie list with title and genres: model picks with enough ratings, popular picks otherwise."""
     per_user = distinct_items_per_user(valid)
     warm = per_user.where(F.col("n_movies") >= MIN_RATED).select("userId")
     cold = per_user.where(F.col("n_movies") < MIN_RATED).select("userId")
@@ -166,7 +163,14 @@ def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[Data
         "userId", "rank", "movieId", F.lit("popular").alias("source")
     )
     lists = picks.unionByName(popular).join(cat.select("movieId", "title", "genres"), "movieId", "inner")
-    return lists.select("userId", "rank", "movieId", "title", "genres", "source"), DEFAULT
+    return lists.select("userId", "rank", "movieId", "title", "genres", "source")
+
+
+def build_recommendation_lists(spark: SparkSession, base_dir: str) -> tuple[DataFrame, als.FactorSettings]:
+    """All lists from the snapshot and the settings of their model."""
+    valid, model = _full_model(spark, base_dir)
+    seen = tables.ratings(spark, base_dir).select("userId", "movieId")
+    return recommendation_lists(spark, model, valid, seen, tables.catalog(spark, base_dir)), DEFAULT
 
 
 def publish_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -75,9 +76,10 @@ def parse_rating_lines(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     ``reason`` is null for an accepted line; otherwise the first failing rule:
     ``bad_header`` (the file lacks one of userId, movieId, rating, timestamp),
     ``field_count``, ``bad_user_id``, ``bad_movie_id``, ``bad_rating`` or
-    ``bad_timestamp``.  Blank lines and header lines are left out.
+    ``bad_timestamp``.  Blank lines and header lines are left out.  Without
+    ``deduplicate``, ``files`` must hold each delivery once.
     """
-    lines = split_rating_lines(distinct_deliveries(files))
+    lines = split_rating_lines(distinct_deliveries(files) if deduplicate else files)
     data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
     fields = F.split(F.col("text"), ",", -1)
     data = data.withColumn("_fields", fields)
@@ -129,9 +131,9 @@ def rejected_rating_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def skipped_rating_files(files: DataFrame) -> DataFrame:
+def skipped_rating_files(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Non-empty deliveries whose header lacks one of the four rating columns."""
-    lines = split_rating_lines(distinct_deliveries(files)).where(F.col("line_no") == 1)
+    lines = split_rating_lines(distinct_deliveries(files) if deduplicate else files).where(F.col("line_no") == 1)
     ok = F.lit(True)
     for name in RATING_FIELDS:
         ok = ok & (F.col(f"_pos_{name}") > 0)
@@ -160,7 +162,10 @@ def _csv_records(bodies: pd.Series) -> pd.Series:
             body = body[1:]
         # An unclosed quote makes the rest of a file one field, of any length; its record is rejected later.
         csv.field_size_limit(max(csv.field_size_limit(), len(body)))
-        records = list(csv.reader(io.StringIO(body, newline="")))
+        # The csv module also ends records at a lone carriage return, which here is part of a title.
+        stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+        records = csv.reader(io.StringIO(re.sub("\r(?!\n)", stand_in, body), newline=""))
+        records = [[field.replace(stand_in, "\r") for field in rec] for rec in records]
         return [
             {"record_no": i, "n_fields": len(rec), "fields": rec}
             for i, rec in enumerate(records[1:], start=1)
@@ -169,13 +174,13 @@ def _csv_records(bodies: pd.Series) -> pd.Series:
     return bodies.map(parse)
 
 
-def parse_catalog_records(files: DataFrame) -> DataFrame:
+def parse_catalog_records(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every data record of every catalog delivery, with a rejection reason or null.
 
     Reasons: ``field_count`` (not exactly movieId, title, genres) and
     ``bad_movie_id`` (not a decimal integer in 1..2147483647).
     """
-    recs = distinct_deliveries(files).select(
+    recs = (distinct_deliveries(files) if deduplicate else files).select(
         "path", "received_at", F.explode(_csv_records(F.col("body"))).alias("_r")
     )
     recs = recs.select("path", "received_at", F.col("_r.record_no").alias("record_no"),
