@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.dense import rank_in_groups
-from cinerank.operators import als, evaluation, metrics, profile, ranking, recommend, splits, tuning
+from cinerank.operators import als, evaluation, metrics, profile, quality, ranking, recommend, splits, taste, tuning
 from cinerank.operators.profile import distinct_items_per_user
 from cinerank.plans.evaluation import SEED, TRAIN_PCT, valid_rows
 from cinerank.sources import sinks, tables, uploads, versioned
@@ -300,3 +300,12 @@ def end_to_end(spark: SparkSession, base_dir: str, user_id: int = 10) -> DataFra
         ndcg.min_ndcg, ndcg_ref.mean_ndcg, listed,
     )
     return spark.createDataFrame([row], END_TO_END_SCHEMA)
+
+
+def profile_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrated movies of the genres that users with one to four rated movies scored high."""
+    valid = valid_rows(spark, base_dir)
+    current = quality.latest_per_pair(valid).join(_cold_users(valid), "userId", "left_semi")
+    counts = valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_ratings"))
+    seen = tables.ratings(spark, base_dir).select("userId", "movieId").join(_cold_users(valid), "userId", "left_semi")
+    return taste.profile_lists(current, seen, tables.catalog(spark, base_dir), counts, TOP_N)
