@@ -29,7 +29,7 @@ from cinerank.llm.components import connected_components
 from cinerank.llm.staging import stage, staged
 
 COUNTED_FRAGMENTS = 8
-PARITY_BITS = 512
+LEAST_BITS = 256
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FIRST_SIZE = 8  # sets up to this size form the first size class; each further one reaches half as far again
 
@@ -92,8 +92,13 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """Bits that are each the parity of the n-grams that fall on it: sets differ in at least as many n-grams as bits."""
-    odd = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    """Bits that are each the parity of the n-grams that fall on it: sets differ in at least as many n-grams as bits.
+
+    There is a bit for each n-gram at least, their number being a power of two;
+    the halves of a longer row of bits add up to the shorter one.
+    """
+    bits = max(LEAST_BITS, 1 << (len(grams) - 1).bit_length()) if len(grams) else LEAST_BITS
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -157,12 +162,19 @@ def _named(sets: DataFrame, side: str, *others: str) -> DataFrame:
                        F.col("parity").alias(f"parity_{side}"))
 
 
+# Parity bits in which two sets differ, after the longer row of bits was folded; similar sets have at most one length between them.
+DIFFERING_BITS = """
+aggregate(zip_with(
+    if(size(parity_a) > size(parity_b), zip_with(slice(parity_a, 1, size(parity_b)), slice(parity_a, size(parity_b) + 1, size(parity_b)), (x, y) -> x ^ y), parity_a),
+    if(size(parity_b) > size(parity_a), zip_with(slice(parity_b, 1, size(parity_a)), slice(parity_b, size(parity_a) + 1, size(parity_a)), (x, y) -> x ^ y), parity_b),
+    (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)
+"""
+
+
 def _possible(percent: int) -> Column:
     """Whether sizes and parities leave room for the similarity; never false for a similar pair."""
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)),
-                    F.lit(0))
     return (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
-        (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        (100 + percent) * F.expr(DIFFERING_BITS) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -267,8 +279,8 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     ends = _split_groups(members, joined).groupBy("key", "component").agg(
         F.min(F.struct(F.xxhash64("key", "doc_id").alias("lot"), "doc_id")).alias("end"))
     before = F.lag("end.doc_id").over(Window.partitionBy("key").orderBy("end"))
-    strung = ends.select(before.alias("a"), F.col("end.doc_id").alias("b")).where("a is not null").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    neighbours = ends.select(before.alias("a"), F.col("end.doc_id").alias("b")).where("a is not null")
+    strung = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     strung = stage(strung, "pairs-strung")
     joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(strung, sets, segments, percent))), "joined")
 
