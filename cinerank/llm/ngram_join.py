@@ -29,7 +29,7 @@ from cinerank.llm.components import connected_components
 from cinerank.llm.staging import stage, staged
 
 COUNTED_FRAGMENTS = 8
-LEAST_BITS = 256
+LEAST_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FIRST_SIZE = 8  # sets up to this size form the first size class; each further one reaches half as far again
 
@@ -91,17 +91,20 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
+def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
     """Bits that are each the parity of the n-grams that fall on it: sets differ in at least as many n-grams as bits.
 
-    There is a bit for each n-gram at least, their number being a power of two;
-    the halves of a longer row of bits add up to the shorter one.
+    ``bits`` is a power of two; the halves of a longer row add up to the shorter one.
     """
-    bits = max(LEAST_BITS, 1 << (len(grams) - 1).bit_length()) if len(grams) else LEAST_BITS
     odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _whole_parity(grams: np.ndarray) -> np.ndarray:
+    """Parity with at least one bit for each n-gram."""
+    return _parity(grams, max(LEAST_BITS, 1 << max(0, len(grams) - 1).bit_length()))
+
+
 def _indexed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
@@ -110,9 +113,10 @@ def _indexed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
             digests = [np.array([_mix(g).sum(), _mix(g * ODD).sum()], np.uint64).view(np.int64) for g in sets]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.list_(pa.int64())),
-                 pa.array([_parity(g) for g in sets], pa.list_(pa.int64())),
+                 pa.array([_whole_parity(g) for g in sets], pa.list_(pa.int64())),
+                 pa.array([_parity(g, LEAST_BITS) for g in sets], pa.list_(pa.int64())),
                  pa.array([segment_keys(g, percent) for g in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "size", "digest", "parity", "keys"])
+                names=["doc_id", "size", "digest", "parity", "brief", "keys"])
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +186,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: in
     side = lambda x: _named(sets, x)
     possible = (pairs.join(side("a"), "a").join(side("b"), "b").where(_possible(percent))
                 .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total")))
+    # Written first, as the few pairs that are left mostly allow to pick their segments out in place.
+    possible = stage(possible, "possible-pairs")
     left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+    right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b")).join(
+        possible.select("b").distinct(), "b", "left_semi")
     parts = possible.join(left, "a").join(right, ["b", "fragment"])
     overlap = parts.groupBy("a", "b", "total").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"))
     return overlap.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
@@ -249,7 +256,7 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = rows.mapInArrow(
         lambda batches: _indexed(batches, n, percent),
-        "doc_id long, size long, digest array<long>, parity array<long>, keys array<long>")
+        "doc_id long, size long, digest array<long>, parity array<long>, brief array<long>, keys array<long>")
     with staged(index, "ngram-index") as keyed:
         index = stage(keyed.drop("keys"), "ngram-sets")
         whole = index.select("doc_id", "size", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")).where("size > 0")
@@ -266,7 +273,7 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
             .where("head < last").select("key", "doc_id", "head"), "equal-segments")
 
     involved = stage(members.select("doc_id").distinct(), "documents-involved")
-    sets = stage(index.select("doc_id", "size", "parity").join(involved, "doc_id", "left_semi"), "candidate-sets")
+    sets = stage(index.select("doc_id", "size", "parity", "brief").join(involved, "doc_id", "left_semi"), "candidate-sets")
     segments = stage(rows.join(involved, "doc_id", "left_semi").mapInArrow(
         lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>"), "segments")
 
@@ -285,7 +292,7 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(strung, sets, segments, percent))), "joined")
 
     # What is still apart is tried in full.  One side leaves out the group's first component.
-    placed = stage(_split_groups(members, joined).join(sets, "doc_id"), "split-groups")
+    placed = stage(_split_groups(members, joined).join(sets.select("doc_id", "size", F.col("brief").alias("parity")), "doc_id"), "split-groups")
     apart = _named(placed.where("component != low"), "a", "key", F.col("component").alias("component_a"))
     every = _named(placed, "b", "key", "low", F.col("component").alias("component_b"))
     across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
