@@ -61,16 +61,17 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
 def fit(labelled: DataFrame, per_language: int = 1000, centroids: int = 4, outliers: float = 0.005) -> Centroids:
     """Learn from (text, lang) rows; rows without text or language are left out.
 
-    About ``per_language`` texts of each language are used, picked by the hash
-    of the text.  ``outliers`` is the share of them that the rejection
+    About ``per_language`` different texts of each language are used, picked by
+    the hash of the text, or all of them if there are fewer.  ``outliers`` is the share of them that the rejection
     distance of their centroid leaves outside.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    digest = F.xxhash64("text")
+    counts = {r.lang: r["count"] for r in rows.select("lang", digest).distinct().groupBy("lang").count().collect()}
     if not counts:
         return Centroids([], np.ones(DIMS), np.zeros((0, DIMS)), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    sample = rows.where(F.pmod(digest, F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -153,8 +153,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 1024, qua
     the rank file, by default that in the folder TOKENIZER_DIR names.
     ``mixture`` weighs sources (unnamed ones count 1); without it each source
     has the share of its tokens, so all queues run dry together.  A queue that
-    ends early leaves its place to the others.  Sources are hashed to 4,096
-    queues; documents without a source form one of them.
+    ends early leaves its place to the others.  Each source that ``mixture``
+    names has a queue of its own.  The others, documents without a source
+    included, are hashed to 4,096 queues and weighed by queue.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids
     (little-endian 32-bit).  Sequences are full but for the last one.  An empty
@@ -162,6 +163,10 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 1024, qua
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     queue = F.pmod(F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit(""))), F.lit(QUEUES)).cast("int")
+    named = {source: QUEUES + i for i, source in enumerate(mixture or {})}
+    if named:
+        own = F.create_map(*[F.lit(x) for item in named.items() for x in item])
+        queue = F.coalesce(F.try_element_at(own, F.coalesce(F.col("source").cast("string"), F.lit(""))), queue)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), queue.alias("queue"))
     tokens = stage(rows.mapInArrow(
         lambda batches: _tokenised(batches, path),
@@ -173,8 +178,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 1024, qua
     totals = {r.queue: r.n for r in sums.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
     weights: dict[int, float] = dict(totals)
     if mixture is not None:
-        named = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in mixture.items()], "source string, w double")
-        weights = dict.fromkeys(totals, 1.0) | {r.queue: r.w for r in named.select(queue.alias("queue"), "w").collect()}
+        weights = dict.fromkeys(totals, 1.0) | {named[source]: float(weight) for source, weight in mixture.items()}
     schedule = Schedule(totals, weights, quantum) if totals else None
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

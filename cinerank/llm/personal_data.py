@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ WITHIN = (
 SECRET_NAMES = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential")
 KINDS = (*PATTERNS, "secret")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+BLOCK = 256
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -76,6 +78,16 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """A long array in runs of ``BLOCK``; appending to an array copies it, so results are collected run by run."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda at: F.slice(items, at, F.lit(BLOCK)))
+
+
 def _spans(matches: Column, kind: int, valid, taken: int | None = None) -> Column:
     """Positions of the valid matches, in code points with the end exclusive.
 
@@ -87,8 +99,14 @@ def _spans(matches: Column, kind: int, valid, taken: int | None = None) -> Colum
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
         return F.struct((end if taken is None else start + taken).alias("at"), F.when(valid(m), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(matches, none, step, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
+    def run(state: Column, block: Column) -> Column:
+        none = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+        return _let(F.aggregate(block, none, step), lambda found: F.struct(
+            found["at"].alias("at"), F.concat(state["runs"], F.array(found["spans"])).alias("runs")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("runs"))
+    spans = F.aggregate(_blocks(matches), start, run, lambda s: F.flatten(s["runs"]))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPAN))
 
 
 def _has_digit(text: Column) -> Column:
@@ -199,13 +217,20 @@ def redact(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFram
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
 
     def step(state: Column, s: Column) -> Column:
-        part = F.concat(F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(
+        part = F.concat(F.substring(state["text"], state["at"] - state["from"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["from"].alias("from"), state["text"].alias("text"), F.when(
             s["start"] >= state["at"], F.concat(state["parts"], F.array(part))).otherwise(state["parts"]).alias("parts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate("spans", start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.lit(2**31 - 1))))
+    def run(state: Column, block: Column) -> Column:
+        """Cuts the part of the text that the run covers first, as each substring counts characters from the start."""
+        covered = F.substring(F.col("text"), state["at"] + 1, F.greatest(F.element_at(block, -1)["start"] - state["at"], F.lit(0)))
+        start = F.struct(state["at"].alias("at"), state["at"].alias("from"), covered.alias("text"), F.array().cast("array<string>").alias("parts"))
+        return _let(F.aggregate(block, start, step), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["runs"], F.array(F.array_join(done["parts"], ""))).alias("runs")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("runs"))
+    whole = F.aggregate(_blocks(F.col("spans")), start, run, lambda s: F.concat(
+        F.array_join(s["runs"], ""), F.substring(F.col("text"), s["at"] + 1, F.lit(2**31 - 1))))
     found = find(docs.select("text", F.struct("*").alias("document")), weights)
     text = F.when(F.size("spans") > 0, whole).otherwise(F.col("text"))
     return found.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])

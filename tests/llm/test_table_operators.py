@@ -32,6 +32,18 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_packing_weighs_each_named_source_on_its_own(spark, tokenizer_dir):
+    weights = {f"site{i}": 1 + i % 3 for i in range(120)}
+    rows = [(i, "word " * 400, source) for i, source in enumerate(weights)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = mixture_packing.pack(docs, f"{tokenizer_dir}/byte_bpe_50k.tiktoken", quantum=16, mixture=weights).collect()
+    early = dict.fromkeys(range(120), 0)
+    for p in pieces:
+        early[p.doc_id] += p.length if p.sequence_id < 12 else 0
+    unit = 12 * 1024 / sum(weights.values())
+    assert all(abs(early[i] - unit * w) <= 17 for i, w in enumerate(weights.values()))
+
+
 def test_packing_covers_every_token_in_the_mixture(spark, tokenizer_dir):
     rng = np.random.default_rng(2)
     texts = [" ".join(f"word{x}" for x in rng.integers(0, 99, n)) for n in rng.integers(1, 900, 60)]
