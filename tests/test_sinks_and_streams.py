@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cinerank.sources import sinks
+from cinerank.sources import sinks, versioned
 from cinerank.sources.tables import FILES_SCHEMA
-from cinerank.streaming import rating_stream
+from cinerank.streaming import live_lists, rating_stream
 
 DAY = 86400
 BASE = 1_704_067_200  # 2024-01-01 00:00:00 UTC
@@ -95,6 +95,19 @@ def test_daily_volume_drops_too_late_lines(spark, scratch):
     assert [(r.day, r.n_dropped) for r in closed] == [(dt.date(2024, 1, 3), 1)]
 
 
+def test_live_lists_lose_rated_movies(spark, scratch):
+    runs = [(1, 1, 1, 9), (2, 1, 1, 1), (2, 1, 2, 7), (2, 1, 3, 2), (2, 1, 4, 7), (2, 1, 5, 8), (2, 1, 11, 6), (2, 3, 1, 2), (2, 4, 3, 5)]
+    published = live_lists.latest_lists(spark.createDataFrame(runs, "run_at int, userId long, rank int, movieId long"))
+    table = os.path.join(scratch, "lists")
+    _run_two_legs(spark, scratch, lambda s, c: live_lists.start_live_lists(s, published, table, c))
+    lists, version = versioned.read_current(spark, table)
+    assert {tuple(r) for r in lists.collect()} == {(1, 1, 7, 2), (1, 2, 8, 5), (4, 1, 5, 3)}
+    # All files once more, as after a lost checkpoint: nothing changes, and no version is written.
+    files = spark.readStream.schema(FILES_SCHEMA).parquet(os.path.join(scratch, "landing"))
+    live_lists.start_live_lists(files, published, table, os.path.join(scratch, "again")).awaitTermination()
+    assert versioned.read_current(spark, table)[1] == version
+
+
 def test_files_that_arrive_at_once_are_judged_alike(spark, scratch):
     # Made-up deliveries: the second and third arrive together but come in different batches.
     at = dt.datetime(2024, 1, 20)
