@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.dense import rank_in_groups
-from cinerank.operators import als, evaluation, metrics, profile, quality, ranking, recommend, splits, taste, tuning
+from cinerank.operators import als, evaluation, metrics, profile, quality, ranking, recommend, saved_models, splits, taste, tuning
 from cinerank.operators.profile import distinct_items_per_user
 from cinerank.plans.evaluation import SEED, TRAIN_PCT, valid_rows
 from cinerank.sources import sinks, tables, uploads, versioned
@@ -186,11 +186,13 @@ def publish_recommendations(spark: SparkSession, base_dir: str, out_dir: str | N
     return versioned.read_current(spark, table)[0]
 
 
-def _search(spark: SparkSession, base_dir: str):
+def _search(spark: SparkSession, base_dir: str, reuse: bool = False):
+    """The grid search on 90% of the valid ratings, and the other 10%; ``reuse`` loads an earlier search of the same rows."""
     rows = splits.validation_split(valid_rows(spark, base_dir), 10, 3, SEED)
-    search = rows.where(~F.col("is_validation"))
+    searched = rows.where(~F.col("is_validation"))
     validation = rows.where(F.col("is_validation")).drop("is_validation", "fold")
-    result = tuning.search_grid(search, ranks=(1, 5, 10), max_iters=(20,), reg_params=(0.05, 0.1, 0.5))
+    root = os.path.join(sinks.scratch_root(spark), "cinerank-models")
+    result = saved_models.search(searched, root, reuse, ranks=(1, 5, 10), max_iters=(20,), reg_params=(0.05, 0.1, 0.5))
     return result, validation
 
 
@@ -201,19 +203,16 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tuned_validation(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """RMSE of the refit winning setting on the untouched 10% validation rows.
-
-    The refit model is saved so that ranking and listing jobs can load it
-    instead of searching again.
-    """
-    result, validation = _search(spark, base_dir)
-    als.save_model(result.best_model, model_dir or os.path.join(sinks.new_run_dir(spark, "tuned"), "als"))
+    """RMSE of the refit winning setting on the untouched 10% validation rows; the model is saved to ``model_dir``, if given."""
+    result, validation = _search(spark, base_dir, reuse=True)
+    if model_dir:
+        als.save_model(result.best_model, model_dir)
     return tuning.validate_best(result, validation)
 
 
 def _tuned_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation rows scored by the refit winner of the grid search, NaN where it cannot."""
-    result, validation = _search(spark, base_dir)
+    result, validation = _search(spark, base_dir, reuse=True)
     result.best_model.setColdStartStrategy("nan")
     return als.score(result.best_model, validation)
 
