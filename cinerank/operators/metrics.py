@@ -20,14 +20,23 @@ def is_scorable(prediction: str | Column = "prediction") -> Column:
     return p.isNotNull() & ~F.isnan(p)
 
 
-def _metric_columns() -> dict[str, Column]:
-    return {
-        "mse": F.col("mse"),
-        "rmse": F.sqrt(F.col("mse")),
-        "mae": F.col("mae"),
-        "r2": F.when(F.col("var_y") > 0, 1 - F.col("mse") / F.col("var_y")),
-        "var": F.col("var_p") + F.pow(F.col("mean_p") - F.col("mean_y"), 2),
-    }
+def metric_over_scored(name: str, label: Column, prediction: Column) -> Column:
+    """The metric ``name`` as an aggregate over rows with a prediction; null without any.  NaN must be null by then."""
+    y = F.when(prediction.isNotNull(), label.cast("double"))
+    p = prediction.cast("double")
+    mse = F.avg((y - p) * (y - p))
+    match name:
+        case "mse":
+            return mse
+        case "rmse":
+            return F.sqrt(mse)
+        case "mae":
+            return F.avg(F.abs(y - p))
+        case "r2":
+            return F.when(F.var_pop(y) > 0, 1 - mse / F.var_pop(y))
+        case "var":
+            return F.var_pop(p) + F.pow(F.avg(p) - F.avg(y), 2)
+    raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRIC_NAMES)}")
 
 
 def regression_summary(scored: DataFrame, label: str = "rating", prediction: str = "prediction",
@@ -37,25 +46,11 @@ def regression_summary(scored: DataFrame, label: str = "rating", prediction: str
     Metrics cover scorable rows only; n_cold counts the rest.  With no
     scorable row every metric is null rather than an error.
     """
-    groups = list(group_cols or [])
-    flagged = scored.withColumn("_ok", is_scorable(prediction))
-    y = F.col(label).cast("double")
-    p = F.col(prediction).cast("double")
-    ok = F.col("_ok")
-    e = F.when(ok, y - p)
-    aggs = [
-        F.count(F.when(ok, 1)).alias("n_scored"),
-        F.count(F.when(~ok, 1)).alias("n_cold"),
-        F.avg(e * e).alias("mse"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.var_pop(F.when(ok, y)).alias("var_y"),
-        F.var_pop(F.when(ok, p)).alias("var_p"),
-        F.avg(F.when(ok, y)).alias("mean_y"),
-        F.avg(F.when(ok, p)).alias("mean_p"),
-    ]
-    agg = flagged.groupBy(*groups).agg(*aggs) if groups else flagged.agg(*aggs)
-    cols = _metric_columns()
-    return agg.select(*groups, *[cols[m].alias(m) for m in METRIC_NAMES], "n_scored", "n_cold")
+    ok = is_scorable(prediction)
+    p = F.when(ok, F.col(prediction))
+    return scored.groupBy(*(group_cols or [])).agg(
+        *[metric_over_scored(name, F.col(label), p).alias(name) for name in METRIC_NAMES],
+        F.count(F.when(ok, 1)).alias("n_scored"), F.count(F.when(~ok, 1)).alias("n_cold"))
 
 
 def regression_metrics_long(scored: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:

@@ -9,11 +9,14 @@ estimator, so evaluation code treats them and ALS alike.  An unscorable row
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.operators.splits import Part, with_part_hashes
+
 
 def _nan():
     return F.lit(float("nan"))
@@ -125,3 +128,19 @@ def leave_part_out_item_mean(df: DataFrame, scope_cols: list[str], part_col: str
     known = (F.col("_item_n") > 0) & (F.col("_user_n") > 0)
     pred = F.when(known, F.col("_item_s") / F.col("_item_n")).otherwise(_nan())
     return scored.select(*df.columns, pred.alias(prediction))
+
+
+def item_means_without(ratings: DataFrame, parts: Sequence[Part], user: str = "userId", item: str = "movieId",
+                       rating: str = "rating", predictions: str = "predictions") -> DataFrame:
+    """Score each row in every one of ``parts`` by its item's mean rating outside that part.
+
+    ``predictions`` has one entry for each part: null where the row is no test
+    row, NaN where its user or item has no training row.  All means come from
+    one aggregation by item, and all known users from one by user, so rows are
+    never copied.  Users are joined first, as their flags are narrower.
+    """
+    rows = with_part_hashes(ratings.select(user, item, rating), parts, user, item)
+    users = rows.groupBy(user).agg(F.array(*[F.bool_or(~part.holds()) for part in parts]).alias("_known"))
+    items = rows.groupBy(item).agg(F.array(*[F.avg(F.when(~part.holds(), F.col(rating))) for part in parts]).alias("_means"))
+    scores = [F.when(part.holds(), F.coalesce(F.when(F.col("_known")[i], F.col("_means")[i]), _nan())) for i, part in enumerate(parts)]
+    return rows.join(users, user, "left").join(items, item, "left").select(user, item, rating, F.array(*scores).alias(predictions))

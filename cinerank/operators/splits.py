@@ -8,6 +8,9 @@ count or cluster size.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,43 +49,39 @@ def kfold_assign(df: DataFrame, k: int = 4, seed: int | str = 42, user: str = "u
     return df.withColumn(fold_col, kfold_column(k, seed, user, item))
 
 
-def stack_kfolds(df: DataFrame, ks: list[int], seed: int | str = 42, user: str = "userId",
-                 item: str = "movieId") -> DataFrame:
-    """One copy of each row per k in ``ks`` with columns ``k`` and ``fold``.
+class Part(NamedTuple):
+    """Test rows of one evaluation: their pair hash under ``seed`` leaves ``rest`` when divided by ``k``.  All others train."""
 
-    Evaluating several fold counts in one pass over the data costs len(ks)
-    times the rows instead of one scan per fold.
-    """
-    for k in ks:
-        if k < 2:
-            raise ValueError("k must be at least 2")
-    h = pair_hash(user, item, seed)
-    return (
-        df.withColumn("_h", h)
-        .withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
-        .withColumn("fold", (F.col("_h") % F.col("k")).cast("int"))
-        .drop("_h")
-    )
+    seed: int | str
+    k: int
+    rest: int
 
+    @property
+    def hash_column(self) -> str:
+        return f"_hash_{self.seed}"
 
-def stack_repeated_holdouts(df: DataFrame, k: int = 4, user: str = "userId",
-                            item: str = "movieId") -> DataFrame:
-    """k independent (k-1):1 splits, one copy of each row per round.
+    def holds(self) -> Column:
+        """Whether a row of :func:`with_part_hashes` is a test row."""
+        return F.col(f"`{self.hash_column}`") % self.k == self.rest
 
-    Round r (1..k) hashes ``'<r>:<user>:<item>'``; a row is a test row of that
-    round when the hash mod k is 0.  Test sets of different rounds overlap, as
-    with repeated random splits.
-    """
+
+def kfold_parts(ks: list[int], seed: int | str = 42) -> dict[tuple[int, ...], Part]:
+    """The folds of each k in ``ks``, by (k, fold)."""
+    if min(ks) < 2:
+        raise ValueError("k must be at least 2: one fold alone leaves nothing to train on")
+    return {(k, fold): Part(seed, k, fold) for k in ks for fold in range(k)}
+
+
+def repeated_holdout_parts(k: int = 4) -> dict[tuple[int, ...], Part]:
+    """k independent (k-1):1 splits, by round from 1; their test rows overlap, as with repeated random splits."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    rounds = F.explode(F.array(*[F.lit(r) for r in range(1, k + 1)]))
-    staged = df.withColumn("round", rounds)
-    text = F.concat(
-        F.col("round").cast("string"), F.lit(":"), F.col(user).cast("string"), F.lit(":"),
-        F.col(item).cast("string"),
-    )
-    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return staged.withColumn("is_test", (h % k) == 0)
+    return {(r,): Part(r, k, 0) for r in range(1, k + 1)}
+
+
+def with_part_hashes(df: DataFrame, parts: Iterable[Part], user: str = "userId", item: str = "movieId") -> DataFrame:
+    """Append one hash column for each seed that ``parts`` use."""
+    return df.withColumns({part.hash_column: pair_hash(user, item, part.seed) for part in parts})
 
 
 def validation_split(df: DataFrame, validation_pct: int = 10, n_folds: int = 3, seed: int | str = 42,

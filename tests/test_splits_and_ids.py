@@ -28,18 +28,19 @@ def test_known_hash_value(spark):
 
 def test_folds_are_disjoint_and_complete(spark, smoke_dir):
     rows = tables.valid_ratings(tables.ratings(spark, smoke_dir))
-    stacked = splits.stack_kfolds(rows, [4, 10])
-    counts = {r.k: r.n for r in stacked.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = rows.count()
-    assert counts == {4: total, 10: total}
-    assert stacked.where("fold < 0 OR fold >= k").count() == 0
+    parts = splits.kfold_parts([4, 10])
+    assert list(parts) == [(4, f) for f in range(4)] + [(10, f) for f in range(10)]
+    held = splits.with_part_hashes(rows, parts.values())
+    for k in (4, 10):
+        times = sum(part.holds().cast("int") for key, part in parts.items() if key[0] == k)
+        assert [r.times for r in held.select(times.alias("times")).distinct().collect()] == [1]
 
 
 def test_repeated_holdout_rounds_differ(spark, smoke_dir):
     rows = tables.valid_ratings(tables.ratings(spark, smoke_dir))
-    staged = splits.stack_repeated_holdouts(rows, 4)
-    tests = [set(map(tuple, staged.where(f"round = {r} AND is_test").select("userId", "movieId").collect()))
-             for r in (1, 2)]
+    parts = splits.repeated_holdout_parts(4)
+    held = splits.with_part_hashes(rows, parts.values())
+    tests = [set(map(tuple, held.where(parts[r,].holds()).select("userId", "movieId").collect())) for r in (1, 2)]
     assert tests[0] != tests[1]
 
 
