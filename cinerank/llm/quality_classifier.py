@@ -3,8 +3,11 @@
 Simple heuristics each vote on a text: good, poor or no opinion.  Expectation-
 maximisation over the votes of all documents estimates how reliable each one
 is, and so how likely every text is to be good.  A linear scorer over hashed
-character pairs learns these probabilities and generalises to texts on which
-the heuristics are silent or disagree.
+character pairs and the votes learns these probabilities and generalises to
+texts on which the heuristics are silent or disagree.
+
+A null or empty text, on which no heuristic has an opinion, is as likely to be
+good as any other.  Long texts are judged whole; repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from cinerank.llm import weak_labels
 from cinerank.llm.weak_labels import ABSTAIN, NO, YES
 
 DIMS = 1024
+HEURISTICS = 6
+VOTE_MARK = 0.3  # about the size of a frequent byte pair's feature
 SYMBOLS = b"#*$%&|<>{}[]~^\\"
 CAPITALS = bytes(range(65, 91))
 LETTERS = CAPITALS + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -32,19 +37,25 @@ def _graded(value: float, good: float, poor: float) -> int:
 
 
 def votes(text: str) -> list[int]:
-    """Votes of the heuristics: symbols, capitals, letters, echoed words, variety of words, repeated lines."""
+    """Votes of the heuristics: symbols, capitals, letters, echoed words, variety of words, repeated lines.
+
+    Only the first has an opinion on texts of fewer than ten words.
+    """
     raw = text.encode("utf-8", "replace")
     words = raw.split()
-    if len(words) < 10:
-        return [ABSTAIN] * 6
+    if not words:
+        return [ABSTAIN] * HEURISTICS
     size = sum(map(len, words))
     count = lambda chars: size_all - len(raw.translate(None, chars))
     size_all = len(raw)
+    symbols = _graded(count(SYMBOLS) / size, 0.01, 0.05)
+    if len(words) < 10:
+        return [symbols] + [ABSTAIN] * (HEURISTICS - 1)
     letters = count(LETTERS)
     echoes = sum(a == b for a, b in zip(words, words[1:]))
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return [
-        _graded(count(SYMBOLS) / size, 0.01, 0.05),
+        symbols,
         _graded(count(CAPITALS) / max(1, letters), 0.15, 0.5),
         _graded(1 - letters / size, 0.1, 0.3),
         _graded(echoes / len(words), 0.02, 0.2),
@@ -53,12 +64,13 @@ def votes(text: str) -> list[int]:
     ]
 
 
-def features(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs, and a constant."""
+def features(text: str, voted: list[int]) -> np.ndarray:
+    """Square roots of the shares of hashed byte pairs, marks for the votes of either kind, and a constant."""
     x = np.frombuffer(b" " + text.encode("utf-8", "replace") + b" ", np.uint8).astype(np.uint32)
     pairs = ((x[:-1] << 8 | x[1:]) * np.uint32(2654435761)) >> 22
     out = np.sqrt(np.bincount(pairs, minlength=DIMS) / len(pairs)).astype(np.float32)
-    return np.append(out, np.float32(1))
+    marks = [VOTE_MARK * (vote == side) for side in (NO, YES) for vote in voted]
+    return np.concatenate([out, np.array([*marks, 1], np.float32)])
 
 
 def train(x: np.ndarray, p: np.ndarray, rounds: int = 400, ridge: float = 1e-4) -> np.ndarray:
@@ -95,20 +107,25 @@ def fit(docs: DataFrame, max_texts: int = 8000) -> np.ndarray:
     """
     voted = _mapped(docs, lambda text: (votes(text),), "doc_id long, votes array<int>", pa.list_(pa.int32()))
     counts = {tuple(r.votes): r["count"] for r in voted.groupBy("votes").count().collect()}
-    model = weak_labels.fit(counts)
+    model = weak_labels.fit(counts, separate_faults=True)
     share = min(1.0, max_texts / max(1, sum(counts.values())))
     sample = docs.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_003)) < share * 1_000_003)
-    rows = _mapped(sample, lambda text: (votes(text), features(text).tobytes()),
-                   "doc_id long, votes array<int>, x binary", pa.list_(pa.int32()), pa.binary()).dropDuplicates(["x"]).orderBy("doc_id").collect()
+
+    def example(text: str) -> tuple[list[int], bytes]:
+        voted = votes(text)
+        return voted, features(text, voted).tobytes()
+
+    rows = _mapped(sample, example, "doc_id long, votes array<int>, x binary", pa.list_(pa.int32()), pa.binary())
+    rows = rows.dropDuplicates(["x"]).orderBy("doc_id").collect()
     if not rows:
-        return np.zeros(DIMS + 1, np.float32)
+        return np.zeros(DIMS + 2 * HEURISTICS + 1, np.float32)
     x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(len(rows), -1)
     return train(x, model.posterior(np.array([r.votes for r in rows])).astype(np.float32))
 
 
 def probability(text: str, weights: np.ndarray) -> float:
     """How likely a text is good."""
-    return 1 / (1 + math.exp(-max(-500.0, min(500.0, float(features(text) @ weights)))))
+    return 1 / (1 + math.exp(-max(-500.0, min(500.0, float(features(text, votes(text)) @ weights)))))
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
