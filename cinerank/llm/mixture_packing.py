@@ -36,6 +36,8 @@ SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256  # one id wherever a text holds it,
 QUEUES = 4096
 SHARES = 2**20
 CACHED_WORDS = 1_000_000
+CACHED_LENGTH = 32  # longer runs without a blank are encoded each time, so the words remembered stay within about 200 MB
+SLICE = 2**20  # numbers that the schedule works on at once
 
 
 class Encoder:
@@ -71,10 +73,11 @@ class Encoder:
             ids = known.get(word)
             if ids is None:
                 ids = self._ids(" " + word)
-                if not word[-1:].isspace():
+                if word[-1:].isspace():
+                    if i < len(rest):
+                        return self._ids(text)
+                elif len(word) <= CACHED_LENGTH:
                     known[word] = ids
-                elif i < len(rest):
-                    return self._ids(text)
             out.append(ids)
         return b"".join(out)
 
@@ -113,7 +116,14 @@ class Schedule:
         self.quantum = quantum
 
     def places(self, queue: int, quanta: np.ndarray) -> np.ndarray:
-        """Output position of the first token of each given quantum of a queue."""
+        """Output position of the first token of each given quantum of a queue.
+
+        Long documents are worked through in slices, so memory does not grow with quanta times queues.
+        """
+        size = max(1, SLICE // len(self.shares))
+        return np.concatenate([self._places(queue, quanta[at:at + size]) for at in range(0, len(quanta), size)])
+
+    def _places(self, queue: int, quanta: np.ndarray) -> np.ndarray:
         own = self.queues[queue]
         due = (quanta[:, None] + 1) * self.shares[None, :]
         earlier = np.where(np.arange(len(self.shares)) < own, due // self.shares[own],

@@ -175,34 +175,37 @@ def find(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     A span is (start, kind, end), kind an index into ``KINDS``; both arrays are
     in order.  ``spans`` also holds secrets, and addresses, card and phone numbers
     run together with other numbers, where they overlap no base span.
-    ``weights`` come from ``learn_secrets``, by default on the same rows.
+    ``weights`` come from ``learn_secrets``, by default on the same rows.  All
+    columns of ``docs`` stay, but for any named ``base_spans`` or ``spans``.
     """
     weights = learn_secrets(docs) if weights is None else weights
+    docs = docs.drop("base_spans", "spans")
+    own = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))  # begins no column of docs
     text, none = F.col("text"), F.array().cast("array<struct<value:string,gap:int,before:string>>")
     found = {}
     for kind, pattern in PATTERNS.items():
         may = _has_digit(text) if NEEDS[kind] is None else F.contains(text, F.lit(NEEDS[kind]))
         if kind == "ip":
             may = text.rlike(r"[0-9]\.[0-9]")
-        found[f"_{kind}"] = F.when(may, _matches(text, pattern)).otherwise(none)
-    found["_secret"] = F.when(_has_digit(text), _matches(text, SECRET)).otherwise(none) if weights else none
-    found["_grouped"] = F.when(F.contains(text, F.lit("+")), _matches(text, GROUPED_PHONE)).otherwise(none)
-    phones = _spans(F.col("_grouped"), KINDS.index("phone"), lambda m: F.lit(True))
-    spans = [_spans(F.col(f"_{kind}"), i, lambda m, kind=kind: _valid(kind, m["value"])) for i, kind in enumerate(PATTERNS)]
-    secrets = _spans(F.col("_secret"), len(PATTERNS), lambda m: _is_secret(m, weights)) if weights else F.array().cast(SPAN)
+        found[f"{own}{kind}"] = F.when(may, _matches(text, pattern)).otherwise(none)
+    found[f"{own}secret"] = F.when(_has_digit(text), _matches(text, SECRET)).otherwise(none) if weights else none
+    found[f"{own}grouped"] = F.when(F.contains(text, F.lit("+")), _matches(text, GROUPED_PHONE)).otherwise(none)
+    phones = _spans(F.col(f"{own}grouped"), KINDS.index("phone"), lambda m: F.lit(True))
+    spans = [_spans(F.col(f"{own}{kind}"), i, lambda m, kind=kind: _valid(kind, m["value"])) for i, kind in enumerate(PATTERNS)]
+    secrets = _spans(F.col(f"{own}secret"), len(PATTERNS), lambda m: _is_secret(m, weights)) if weights else F.array().cast(SPAN)
 
     def within(kind: str, pattern: str) -> Column:
         """Looked for only where a base match was no valid address or card number."""
-        failed = F.exists(f"_{kind}", lambda m: ~_valid(kind, m["value"]))
+        failed = F.exists(f"{own}{kind}", lambda m: ~_valid(kind, m["value"]))
         matches = F.when(failed, _matches(text, pattern, 1)).otherwise(none)
         return _spans(matches, KINDS.index(kind), lambda m: _valid(kind, m["value"]), taken=1)
 
     overlaps = lambda s: F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     return (
         docs.withColumns(found)
-        .withColumns({"base_spans": F.sort_array(F.concat(*spans)), "_more": F.concat(secrets, phones, *[within(*x) for x in WITHIN])})
-        .withColumn("spans", F.sort_array(F.concat("base_spans", F.filter("_more", lambda s: ~overlaps(s)))))
-        .drop(*found, "_more")
+        .withColumns({"base_spans": F.sort_array(F.concat(*spans)), f"{own}more": F.concat(secrets, phones, *[within(*x) for x in WITHIN])})
+        .withColumn("spans", F.sort_array(F.concat("base_spans", F.filter(f"{own}more", lambda s: ~overlaps(s)))))
+        .drop(*found, f"{own}more")
     )
 
 

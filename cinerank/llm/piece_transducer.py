@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 UNITS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED = 1_000_000
+REMEMBERED_LENGTH = 32  # longer runs without a blank are composed each time, so memory stays bounded
 BYTES = -1  # stands for the last piece of a path that ends in byte fallback: nothing merges with it
 PREFIX = -1  # stands for the id of a string that only begins pieces
 
@@ -119,13 +120,15 @@ class Transducer:
         known, out = self.words, []
         if len(known) > REMEMBERED:
             known.clear()
+        if len(self.arcs) > REMEMBERED:
+            self.arcs.clear()
         plain = "  " not in text and BLANK not in text and text[0] != " " and text[-1] != " "
         units = text.split(" ") if plain else UNITS.findall(BLANK + text.replace(" ", BLANK))
         for word in units:
             ids = known.get(word)
             if ids is None:
                 ids = self.shortest_path(BLANK + word if plain else word)
-                if plain:
+                if plain and len(word) <= REMEMBERED_LENGTH:
                     known[word] = ids
             out.append(ids)
         return b"".join(out)
@@ -148,6 +151,8 @@ def vocabulary_file(path: str | None) -> str:
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text); a null or empty text has no ids.
 
+    Repeated rows are encoded each time they occur.
+
     ``vocabulary`` is the model file, by default that in the folder TOKENIZER_DIR names.
     """
     path = vocabulary_file(vocabulary)
@@ -169,8 +174,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``text`` to rows with ``ids``; null ids give a null text."""
+    """Add ``text`` to rows with ``ids``, in place of any column of that name; null ids give a null text."""
     path = vocabulary_file(vocabulary)
+    encoded = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(path)

@@ -1,5 +1,6 @@
 import io
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -67,6 +68,36 @@ def test_packing_covers_every_token_in_the_mixture(spark, tokenizer_dir):
         assert abs(share(half, s) - share(pieces, s) / total * 1024 * (len(fill) // 2)) < 3 * 64
 
 
+def test_schedule_serves_whichever_queue_is_due_first():
+    tokens, weights, quantum = {3: 95, 5: 400, 9: 7, 11: 250}, {3: 1.0, 5: 4.0, 9: 1.0, 11: 2.0}, 10
+    schedule = mixture_packing.Schedule(tokens, weights, quantum)
+    due = sorted((Fraction(j + 1) / int(weights[q]), q, j) for q, n in tokens.items() for j in range(-(-n // quantum)))
+    at = 0
+    for _, queue, j in due:
+        assert schedule.places(queue, np.array([j])).tolist() == [at]
+        at += min(quantum, tokens[queue] - j * quantum)
+
+
+def test_schedule_of_a_long_document_is_worked_through_in_slices(monkeypatch):
+    schedule = mixture_packing.Schedule(dict.fromkeys(range(50), 10_000), dict.fromkeys(range(50), 1.0), 16)
+    whole = schedule.places(7, np.arange(600))
+    monkeypatch.setattr(mixture_packing, "SLICE", 500)
+    assert schedule.places(7, np.arange(600)).tolist() == whole.tolist()
+
+
+def test_packing_an_empty_table_and_repeated_rows(spark, tokenizer_dir):
+    docs = spark.createDataFrame([(1, "one two", "a"), (1, "one two", "a")], "doc_id long, text string, source string")
+    vocabulary = f"{tokenizer_dir}/byte_bpe_50k.tiktoken"
+    assert mixture_packing.pack(docs.limit(0), vocabulary).count() == 0
+    assert sorted((p.doc_id, p.start, p.length, p.offset) for p in mixture_packing.pack(docs, vocabulary).collect()) == [(1, 0, 3, 0), (1, 0, 3, 3)]
+
+
+def test_long_runs_without_a_blank_are_not_remembered(tokenizer_dir):
+    encoder = mixture_packing.Encoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    encoder.encode(f"a short {'語' * 2000} word")
+    assert set(encoder._words) == {"short", "word"}
+
+
 def test_ids_equal_those_of_the_vocabulary_in_odd_texts(tokenizer_dir):
     bpe = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     encoder = mixture_packing.Encoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
