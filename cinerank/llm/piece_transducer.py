@@ -28,6 +28,7 @@ UNITS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED = 1_000_000
 REMEMBERED_LENGTH = 32  # longer runs without a blank are composed each time, so memory stays bounded
 BYTES = -1  # stands for the last piece of a path that ends in byte fallback: nothing merges with it
+PROBES = ("The unbelievable internationalisation of tokenisers", " two  blanks ", "ﬁne ＡＢＣ ① é e\u0301\tx\n", "日本語 😀")
 PREFIX = -1  # stands for the id of a string that only begins pieces
 
 
@@ -54,6 +55,9 @@ class Transducer:
         self.pieces = {i: piece for piece, i in self.ids.items()}
         self.arcs: dict[int, bool] = {}  # whether the weight is finite, as far as known, by both ids in one number
         self.words: dict[str, bytes] = {}
+        if any(array("H", model.encode(text)).tobytes() != self.encode(text) for text in PROBES):
+            raise ValueError(f"{path} does not merge pairs by rank over unchanged characters, so its pieces can't be found this way")
+        self.words.clear()
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours in the vocabulary's order, first ranked and leftmost first, until none is left."""
