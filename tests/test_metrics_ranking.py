@@ -157,3 +157,12 @@ def test_positions_follow_both_orders_within_each_user(spark):
     assert [r.predicted_rank for r in by_score] == list(range(1, 400))
     by_rating = sorted(own, key=lambda r: (-r.rating, r.movieId))
     assert [r.ideal_rank for r in by_rating] == list(range(1, 400))
+
+
+def test_listings_come_back_in_order(spark, smoke_dir):
+    from cinerank.plans import primitives, profiling
+
+    movies = [r.movieId for r in profiling.ratings_per_movie(spark, smoke_dir).collect()]
+    assert movies == sorted(movies) and len(movies) > 1
+    scored = [(-r.prediction, r.movieId) for r in primitives.sort_by_prediction(spark, smoke_dir).collect()]
+    assert scored == sorted(scored) and len(scored) > 1
