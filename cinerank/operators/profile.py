@@ -89,12 +89,27 @@ def rating_matrix_grid(df: DataFrame, user_width: int = 100000, item_width: int
     ).agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(rating).alias("avg_rating"))
 
 
+def by_user(df: DataFrame, user: str = "userId") -> DataFrame:
+    """``df`` with all rows of a user in one partition, for steps that need no other shuffle."""
+    return df.repartition(user)
+
+
+def _with_first_of_item(valid: DataFrame, user: str, item: str) -> DataFrame:
+    """Append ``_first``, true in one row of each user and item.
+
+    Few rows share both, so a hash table of such pairs would hold nearly all
+    rows of a task.  Sorted rows take less memory, and go to disk if they must.
+    """
+    before = F.lag(item).over(Window.partitionBy(user).orderBy(item))
+    return by_user(valid, user).withColumn("_first", F.col(item).isNotNull() & ~before.eqNullSafe(F.col(item)))
+
+
 def user_rating_profile(valid: DataFrame, user: str = "userId", item: str = "movieId",
                         rating: str = "rating") -> DataFrame:
     """Per user: rows, distinct items, mean, min and max score."""
-    return valid.groupBy(user).agg(
+    return _with_first_of_item(valid, user, item).groupBy(user).agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct(item).alias("n_movies"),
+        F.count_if("_first").alias("n_movies"),
         F.avg(rating).alias("avg_rating"),
         F.min(rating).alias("min_rating"),
         F.max(rating).alias("max_rating"),

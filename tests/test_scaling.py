@@ -1,6 +1,8 @@
 """Plans and settings that keep memory and disk in bounds as tables grow."""
 
-from cinerank.operators import als
+import re
+
+from cinerank.operators import als, profile
 
 
 def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
@@ -9,3 +11,12 @@ def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
 
 def test_blocks_grow_with_the_ratings():
     assert [als.default_blocks(n) for n in (0, 100_000_000, 600_000_000)] == [10, 10, 60]
+
+
+def test_distinct_movies_of_users_take_one_shuffle_and_no_table_of_pairs(spark):
+    rows = spark.createDataFrame([(1, 2, 3.0), (1, 3, 4.0), (1, 2, 4.0), (2, 2, 5.0), (2, None, 1.0)], "userId long, movieId long, rating double")
+    for grouped in (profile.user_rating_profile(rows),):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate(keys=[userId#" in plan
+        assert not re.search(r"Aggregate\(keys=\[userId#\d+L, movieId", plan)
+    assert {(r.userId, r.n_movies) for r in profile.user_rating_profile(rows).collect()} == {(1, 2), (2, 1)}
