@@ -200,7 +200,7 @@ def approx_item_quantiles(valid: DataFrame, item: str = "movieId", rating: str =
 
 def distinct_items_per_user(valid: DataFrame, user: str = "userId", item: str = "movieId") -> DataFrame:
     """(user, n_movies): distinct items each user rated validly."""
-    return valid.groupBy(user).agg(F.count_distinct(item).alias("n_movies"))
+    return _with_first_of_item(valid, user, item).groupBy(user).agg(F.count_if("_first").alias("n_movies"))
 
 
 def user_activity_histogram(valid: DataFrame, user: str = "userId", item: str = "movieId") -> DataFrame:

@@ -15,8 +15,8 @@ def test_blocks_grow_with_the_ratings():
 
 def test_distinct_movies_of_users_take_one_shuffle_and_no_table_of_pairs(spark):
     rows = spark.createDataFrame([(1, 2, 3.0), (1, 3, 4.0), (1, 2, 4.0), (2, 2, 5.0), (2, None, 1.0)], "userId long, movieId long, rating double")
-    for grouped in (profile.user_rating_profile(rows),):
+    for grouped in (profile.user_rating_profile(rows), profile.distinct_items_per_user(rows)):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate(keys=[userId#" in plan
         assert not re.search(r"Aggregate\(keys=\[userId#\d+L, movieId", plan)
-    assert {(r.userId, r.n_movies) for r in profile.user_rating_profile(rows).collect()} == {(1, 2), (2, 1)}
+    assert {(r.userId, r.n_movies) for r in profile.distinct_items_per_user(rows).collect()} == {(1, 2), (2, 1)}
