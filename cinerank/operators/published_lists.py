@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.operators.profile import by_user
+
 GOOD = 4.0
 
 
@@ -24,9 +26,11 @@ def list_changes(lists: DataFrame, n: int = 10) -> DataFrame:
     A movie listed twice in a run has its better position there.
     """
     recent = _runs(lists).where("n_runs >= 2 and age <= 2").select("run_at", "age")
-    position = lambda age: F.min(F.when(F.col("age") == age, F.col("rank")))
-    movies = (lists.where(F.col("rank").between(1, n)).join(recent, "run_at")
-              .groupBy("userId", "movieId").agg(position(1).alias("new"), position(2).alias("old")))
+    listed = by_user(lists.where(F.col("rank").between(1, n)).join(recent, "run_at").select("userId", "movieId", "rank", "age"))
+    # Hardly any rows share a movie and its user, so they are sorted: a hash table would hold them all.
+    rows = Window.partitionBy("userId", "movieId").orderBy("age", "rank")
+    position = lambda age: F.min(F.when(F.col("age") == age, F.col("rank"))).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    movies = listed.select("userId", position(1).alias("new"), position(2).alias("old"), F.row_number().over(rows).alias("row")).where("row = 1")
     moved = F.abs(F.col("new") - F.col("old"))
     return movies.groupBy("userId").agg(
         F.count_if(F.col("old").isNull()).alias("n_entered"),

@@ -2,7 +2,7 @@
 
 import re
 
-from cinerank.operators import als, profile
+from cinerank.operators import als, profile, published_lists
 
 
 def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
@@ -20,3 +20,13 @@ def test_distinct_movies_of_users_take_one_shuffle_and_no_table_of_pairs(spark):
         assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate(keys=[userId#" in plan
         assert not re.search(r"Aggregate\(keys=\[userId#\d+L, movieId", plan)
     assert {(r.userId, r.n_movies) for r in profile.distinct_items_per_user(rows).collect()} == {(1, 2), (2, 1)}
+
+
+def test_list_changes_group_users_after_their_only_shuffle(spark):
+    lists = spark.sql("select timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(r.id) as run_at, u.id as userId, "
+                      "cast(1 as int) as rank, u.id + r.id as movieId, 'model' as source from range(2) r cross join range(3) u")
+    changed = published_lists.list_changes(lists)
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(userId") == 1
+    assert not re.search(r"Aggregate\(keys=\[userId#\d+L, movieId", plan)
+    assert {tuple(r) for r in changed.collect()} == {(u, 1, 1, 0, 0) for u in range(3)}
