@@ -67,11 +67,14 @@ def format_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 MONTHLY_GENRE_RATERS = """
 WITH active AS (
-  SELECT DISTINCT userId, movieId, trunc(date_from_unix_date(CAST(floor(timestamp / 86400) AS INT)), 'MM') AS month
-  FROM {ratings}
+  SELECT /*+ REPARTITION(userId) */ userId, genres, trunc(date_from_unix_date(CAST(floor(timestamp / 86400) AS INT)), 'MM') AS month
+  FROM {ratings} JOIN {catalog} USING (movieId)
+), raters AS (
+  SELECT DISTINCT userId, month, genre
+  FROM active LATERAL VIEW explode(split(genres, '[|]')) AS genre
 )
-SELECT genre, month, count(DISTINCT userId) AS n_raters
-FROM active JOIN {catalog} USING (movieId) LATERAL VIEW explode(split(genres, '[|]')) AS genre
+SELECT genre, month, count(userId) AS n_raters
+FROM raters
 GROUP BY genre, month
 """
 

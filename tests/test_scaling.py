@@ -1,8 +1,10 @@
 """Plans and settings that keep memory and disk in bounds as tables grow."""
 
+import os
 import re
 
 from cinerank.operators import als, profile, published_lists
+from cinerank.plans import primitives
 
 
 def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
@@ -30,3 +32,15 @@ def test_list_changes_group_users_after_their_only_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(userId") == 1
     assert not re.search(r"Aggregate\(keys=\[userId#\d+L, movieId", plan)
     assert {tuple(r) for r in changed.collect()} == {(u, 1, 1, 0, 0) for u in range(3)}
+
+
+def test_genre_raters_count_each_user_once_a_month(spark, scratch):
+    spark.sql("select * from values (1L, 1L, 3D, 0L), (1L, 1L, 4D, 86400L), (1L, 2L, 4D, 0L), (2L, 1L, 1D, 0L), (2L, 1L, 1D, 3000000L) "
+              "as t(userId, movieId, rating, timestamp)").write.parquet(os.path.join(scratch, "movie_ratings.parquet"))
+    spark.sql("select * from values (1L, 'a', 'Drama|War'), (2L, 'b', 'War') as t(movieId, title, genres)").write.parquet(
+        os.path.join(scratch, "movie_catalog.parquet"))
+    got = primitives.sql_view(spark, scratch)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", got._jdf.queryExecution().executedPlan().toString())
+    assert not any("genre#" in keys and "userId" in keys for keys in shuffles)
+    assert {(r.genre, str(r.month), r.n_raters) for r in got.collect()} == {
+        ("Drama", "1970-01-01", 2), ("War", "1970-01-01", 2), ("Drama", "1970-02-01", 1), ("War", "1970-02-01", 1)}
