@@ -3,7 +3,7 @@
 import os
 import re
 
-from cinerank.operators import als, profile, published_lists
+from cinerank.operators import als, evaluation, profile, published_lists
 from cinerank.plans import primitives
 
 
@@ -15,6 +15,10 @@ def test_blocks_grow_with_the_ratings():
     assert [als.default_blocks(n) for n in (0, 100_000_000, 600_000_000)] == [10, 10, 60]
 
 
+def test_large_fits_run_one_at_a_time():
+    assert [evaluation.fits_at_once(n) for n in (0, 1_000_000, 10_000_000, 100_000_000)] == [8, 8, 2, 1]
+
+
 def test_distinct_movies_of_users_take_one_shuffle_and_no_table_of_pairs(spark):
     rows = spark.createDataFrame([(1, 2, 3.0), (1, 3, 4.0), (1, 2, 4.0), (2, 2, 5.0), (2, None, 1.0)], "userId long, movieId long, rating double")
     for grouped in (profile.user_rating_profile(rows), profile.distinct_items_per_user(rows)):
