@@ -4,7 +4,7 @@ import os
 import re
 
 from cinerank.operators import als, evaluation, profile, published_lists
-from cinerank.plans import primitives
+from cinerank.plans import primitives, studies
 
 
 def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
@@ -48,3 +48,13 @@ def test_genre_raters_count_each_user_once_a_month(spark, scratch):
     assert not any("genre#" in keys and "userId" in keys for keys in shuffles)
     assert {(r.genre, str(r.month), r.n_raters) for r in got.collect()} == {
         ("Drama", "1970-01-01", 2), ("War", "1970-01-01", 2), ("Drama", "1970-02-01", 1), ("War", "1970-02-01", 1)}
+
+
+def test_densest_part_writes_the_ratings_only_twice(spark, scratch):
+    chain = [(u, m, 4.0, 0) for u in range(12) for m in (u, u + 1)]  # unravels from both ends, one user or movie at a time
+    block = [(u, m, 3.0, 0) for u in range(100, 103) for m in range(100, 103)]
+    rows = spark.createDataFrame(chain + block, "userId long, movieId long, rating double, timestamp long")
+    part = studies.densest_part(rows, os.path.join(scratch, "part"), least=2)
+    assert {(r.userId, r.movieId) for r in part.collect()} == {(u, m) for u, m, *_ in block}
+    with_ratings = [d for d in os.listdir(os.path.join(scratch, "part")) if "rating" in spark.read.parquet(os.path.join(scratch, "part", d)).columns]
+    assert sorted(with_ratings) == ["core", "ratings"]
