@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
 from cinerank.llm.staging import stage, staged
+from cinerank.session import release_dropped
 
 COUNTED_FRAGMENTS = 8
 LEAST_BITS = 512
@@ -249,6 +250,41 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
+def _components(members: DataFrame, sets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the similar documents among those that share a segment.
+
+    The overlaps of each round are written before the next, and the shuffle
+    files they took are freed.
+    """
+    def similar(pairs: DataFrame) -> DataFrame:
+        release_dropped(sets.sparkSession)
+        return stage(_similar(pairs, sets, segments, percent), "links")
+
+    stars = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    joined = stage(connected_components(similar(stars)), "joined")
+
+    # In each segment group that still lies in several components, they are strung together by one pair each.
+    # Groups overlap and pick other documents, so this joins most that belong together.
+    ends = _split_groups(members, joined).groupBy("key", "component").agg(
+        F.min(F.struct(F.xxhash64("key", "doc_id").alias("lot"), "doc_id")).alias("end"))
+    before = F.lag("end.doc_id").over(Window.partitionBy("key").orderBy("end"))
+    neighbours = ends.select(before.alias("a"), F.col("end.doc_id").alias("b")).where("a is not null")
+    strung = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    strung = stage(strung, "pairs-strung")
+    joined = stage(connected_components(joined.toDF("a", "b").unionByName(similar(strung))), "joined")
+
+    # What is still apart is tried in full.  One side leaves out the group's first component.
+    placed = stage(_split_groups(members, joined).join(sets.select("doc_id", "size", F.col("brief").alias("parity")), "doc_id"), "split-groups")
+    apart = _named(placed.where("component != low"), "a", "key", F.col("component").alias("component_a"))
+    every = _named(placed, "b", "key", "low", F.col("component").alias("component_b"))
+    across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
+    rest = apart.withColumnRenamed("key", "k").join(every, (F.col("k") == F.col("key")) & across & _possible(percent)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    tried = stars.unionByName(strung)
+    more = similar(rest.join(tried, ["a", "b"], "left_anti"))
+    return connected_components(joined.toDF("a", "b").unionByName(more))
+
+
 def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``near_duplicates`` of rows with unique ids."""
     if percent < 70:
@@ -274,34 +310,11 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     involved = stage(members.select("doc_id").distinct(), "documents-involved")
     sets = stage(index.select("doc_id", "size", "parity", "brief").join(involved, "doc_id", "left_semi"), "candidate-sets")
-    segments = stage(rows.join(involved, "doc_id", "left_semi").mapInArrow(
-        lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>"), "segments")
-
-    stars = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stage(_similar(stars, sets, segments, percent), "links")
-    joined = stage(connected_components(links), "joined")
-
-    # In each segment group that still lies in several components, they are strung together by one pair each.
-    # Groups overlap and pick other documents, so this joins most that belong together.
-    ends = _split_groups(members, joined).groupBy("key", "component").agg(
-        F.min(F.struct(F.xxhash64("key", "doc_id").alias("lot"), "doc_id")).alias("end"))
-    before = F.lag("end.doc_id").over(Window.partitionBy("key").orderBy("end"))
-    neighbours = ends.select(before.alias("a"), F.col("end.doc_id").alias("b")).where("a is not null")
-    strung = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    strung = stage(strung, "pairs-strung")
-    joined = stage(connected_components(joined.toDF("a", "b").unionByName(_similar(strung, sets, segments, percent))), "joined")
-
-    # What is still apart is tried in full.  One side leaves out the group's first component.
-    placed = stage(_split_groups(members, joined).join(sets.select("doc_id", "size", F.col("brief").alias("parity")), "doc_id"), "split-groups")
-    apart = _named(placed.where("component != low"), "a", "key", F.col("component").alias("component_a"))
-    every = _named(placed, "b", "key", "low", F.col("component").alias("component_b"))
-    across = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("low")) | (F.col("a") < F.col("b")))
-    rest = apart.withColumnRenamed("key", "k").join(every, (F.col("k") == F.col("key")) & across & _possible(percent)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tried = stars.unionByName(strung)
-    more = _similar(rest.join(tried, ["a", "b"], "left_anti"), sets, segments, percent)
-
-    components = connected_components(joined.toDF("a", "b").unionByName(more))
+    segments = rows.join(involved, "doc_id", "left_semi").mapInArrow(
+        lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>")
+    with staged(segments, "segments") as segments:
+        components = _components(members, sets, segments, percent)
+    release_dropped(docs.sparkSession)
     return (
         index.select("doc_id", F.col("size").alias("n_shingles"))
         .join(classes, "doc_id", "left")
