@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.staging import stage, staged
+from cinerank.llm.staging import stage, stage_parts, staged
 from cinerank.session import release_dropped
 
 COUNTED_FRAGMENTS = 8
+KEY_PARTS = 4  # a power of two
 LEAST_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FIRST_SIZE = 8  # sets up to this size form the first size class; each further one reaches half as far again
@@ -120,8 +121,8 @@ def _indexed(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
                 names=["doc_id", "size", "digest", "parity", "brief", "keys"])
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, block, doc_id): each key once per block of documents, with block null and the key's first document there.
+def _keyed(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    """(key, block, doc_id): each key of a part once per block of documents, with block null and its first document there.
 
     All documents of a block that share a key follow with that first document
     as their block.  So a key has no more rows without a block than there are
@@ -133,6 +134,8 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = rows.column("keys")
             docs = np.repeat(rows.column("doc_id").to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
             keys = lists.flatten().to_numpy()
+            own = keys & (KEY_PARTS - 1) == part
+            keys, docs = keys[own], docs[own]
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             first = np.ones(len(keys), bool)
@@ -182,19 +185,27 @@ def _possible(percent: int) -> Column:
         (100 + percent) * F.expr(DIFFERING_BITS) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlap, counted per fragment and summed, is large enough."""
+def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose overlap, counted per fragment and summed, is large enough.
+
+    Sizes and parities rule most pairs out, so only the documents of those that
+    are left get segments, which are deleted once the overlaps are known.
+    """
     side = lambda x: _named(sets, x)
     possible = (pairs.join(side("a"), "a").join(side("b"), "b").where(_possible(percent))
                 .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total")))
-    # Written first, as the few pairs that are left mostly allow to pick their segments out in place.
+    # Written first, as small tables of known size allow to pick texts and segments out in place.
     possible = stage(possible, "possible-pairs")
-    left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b")).join(
-        possible.select("b").distinct(), "b", "left_semi")
-    parts = possible.join(left, "a").join(right, ["b", "fragment"])
-    overlap = parts.groupBy("a", "b", "total").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"))
-    return overlap.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
+    compared = stage(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "documents-compared")
+    segments = rows.join(compared, "doc_id", "left_semi").mapInArrow(
+        lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>")
+    with staged(segments, "segments") as segments:
+        left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+        right = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b")).join(
+            possible.select("b").distinct(), "b", "left_semi")
+        parts = possible.join(left, "a").join(right, ["b", "fragment"])
+        overlap = parts.groupBy("a", "b", "total").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"))
+        return stage(overlap.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"), "links")
 
 
 def _split_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
@@ -250,7 +261,15 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
-def _components(members: DataFrame, sets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _equal_segments(keyed: DataFrame, part: int) -> DataFrame:
+    """(key, doc_id, head): documents that share one of a part of all keys, and the first of them."""
+    rows = keyed.mapInArrow(lambda batches: _keyed(batches, part), "key long, block long, doc_id long")
+    group = Window.partitionBy("key", "block")
+    return rows.withColumns({"head": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)}).where(
+        "head < last").select("key", "doc_id", "head")
+
+
+def _components(members: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """(node, component) of the similar documents among those that share a segment.
 
     The overlaps of each round are written before the next, and the shuffle
@@ -258,7 +277,7 @@ def _components(members: DataFrame, sets: DataFrame, segments: DataFrame, percen
     """
     def similar(pairs: DataFrame) -> DataFrame:
         release_dropped(sets.sparkSession)
-        return stage(_similar(pairs, sets, segments, percent), "links")
+        return _similar(pairs, sets, rows, n, percent)
 
     stars = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     joined = stage(connected_components(similar(stars)), "joined")
@@ -301,19 +320,12 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
         # Small tables that are written first have a known size, and the large ones joined with them stay in place.
         first_of_set = stage(classes.where("doc_id = first").select("doc_id"), "distinct-sets")
 
-        segment_rows = keyed.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys").mapInArrow(
-            _keyed, "key long, block long, doc_id long")
-        group = Window.partitionBy("key", "block")
-        members = stage(
-            segment_rows.withColumns({"head": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
-            .where("head < last").select("key", "doc_id", "head"), "equal-segments")
+        distinct = keyed.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys")
+        members = stage_parts((_equal_segments(distinct, part) for part in range(KEY_PARTS)), "equal-segments")
 
     involved = stage(members.select("doc_id").distinct(), "documents-involved")
     sets = stage(index.select("doc_id", "size", "parity", "brief").join(involved, "doc_id", "left_semi"), "candidate-sets")
-    segments = rows.join(involved, "doc_id", "left_semi").mapInArrow(
-        lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>")
-    with staged(segments, "segments") as segments:
-        components = _components(members, sets, segments, percent)
+    components = _components(members, sets, rows, n, percent)
     release_dropped(docs.sparkSession)
     return (
         index.select("doc_id", F.col("size").alias("n_shingles"))

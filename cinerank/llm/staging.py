@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinerank.session import release_dropped
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path under ``spark.checkpoint.dir``, or under the warehouse if that is unset.
@@ -31,6 +33,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_parts(parts: Iterable[DataFrame], name: str) -> DataFrame:
+    """``stage`` for a table that comes in parts: the shuffle files of each are freed before the next is made."""
+    path = None
+    for part in parts:
+        spark, schema = part.sparkSession, part.schema
+        path = path or f"{new_folder(spark, name)}/table"
+        part.write.mode("append").parquet(path)
+        del part
+        release_dropped(spark)
+    return spark.read.schema(schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``stage`` for a large table that is deleted at the end of the block; what it led to must be written by then."""
