@@ -31,6 +31,7 @@ from cinerank.session import release_dropped
 
 COUNTED_FRAGMENTS = 8
 KEY_PARTS = 4  # a power of two
+MOST_SENT = 4_000_000  # ids sent to every executor, about 200 MB
 LEAST_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FIRST_SIZE = 8  # sets up to this size form the first size class; each further one reaches half as far again
@@ -185,6 +186,11 @@ def _possible(percent: int) -> Column:
         (100 + percent) * F.expr(DIFFERING_BITS) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """``ids`` to be sent to the large table they are joined with, which then stays in place, unless they are too many."""
+    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlap, counted per fragment and summed, is large enough.
 
@@ -197,7 +203,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent
     # Written first, as small tables of known size allow to pick texts and segments out in place.
     possible = stage(possible, "possible-pairs")
     compared = stage(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "documents-compared")
-    segments = rows.join(compared, "doc_id", "left_semi").mapInArrow(
+    segments = rows.join(_sent(compared), "doc_id", "left_semi").mapInArrow(
         lambda batches: _segments(batches, n), "doc_id long, fragment int, grams array<long>")
     with staged(segments, "segments") as segments:
         left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -317,10 +323,8 @@ def _groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
         whole = index.select("doc_id", "size", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")).where("size > 0")
         firsts = whole.groupBy("size", "d0", "d1").agg(F.min("doc_id").alias("first"))
         classes = stage(whole.join(firsts, ["size", "d0", "d1"]).select("doc_id", "first"), "equal-sets")
-        # Small tables that are written first have a known size, and the large ones joined with them stay in place.
-        first_of_set = stage(classes.where("doc_id = first").select("doc_id"), "distinct-sets")
-
-        distinct = keyed.join(first_of_set, "doc_id", "left_semi").select("doc_id", "keys")
+        repeated = stage(classes.where("doc_id != first").select("doc_id"), "repeated-sets")
+        distinct = keyed.join(_sent(repeated), "doc_id", "left_anti").select("doc_id", "keys")
         members = stage_parts((_equal_segments(distinct, part) for part in range(KEY_PARTS)), "equal-segments")
 
     involved = stage(members.select("doc_id").distinct(), "documents-involved")
