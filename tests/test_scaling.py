@@ -3,7 +3,9 @@
 import os
 import re
 
-from cinerank.operators import als, evaluation, profile, published_lists
+from pyspark.sql import functions as F
+
+from cinerank.operators import als, evaluation, profile, published_lists, recommend
 from cinerank.plans import primitives, studies
 
 
@@ -76,3 +78,15 @@ def test_scored_ratings_are_shuffled_without_factors(spark):
     assert not re.search(r"hashpartitioning\([^)]*movieId", plan)
     expected = {(r.userId, r.movieId): r.prediction for r in model.transform(asked).collect()}
     assert {k: repr(v) for k, v in got.items()} == {k: repr(v) for k, v in expected.items()} and len(got) == 32
+
+
+def test_unseen_lists_are_shuffled_once_with_what_users_have_seen(spark, scratch):
+    rows = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(6) for m in range(8) if (u + m) % 3], "userId long, movieId long, rating double")
+    model = als.fit_als(rows, als.FactorSettings(rank=3, max_iter=2))
+    lists = recommend.top_n_unseen(model, rows.union(rows), rows.select("movieId"), scratch, n=2)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", lists._jdf.queryExecution().executedPlan().toString())
+    assert not any("movieId" in keys or "source" in keys for keys in shuffles)
+    products = als.score(model, spark.range(6).toDF("userId").crossJoin(spark.range(8).toDF("movieId")))
+    unseen = products.join(rows, ["userId", "movieId"], "left_anti").orderBy("userId", F.desc("prediction"), "movieId").collect()
+    expected = {u: [r.movieId for r in unseen if r.userId == u][:2] for u in range(6)}
+    assert {u: [r.movieId for r in lists.where(F.col("userId") == u).orderBy("rank").collect()] for u in expected} == expected
