@@ -33,10 +33,14 @@ def distinct_deliveries(files: DataFrame) -> DataFrame:
     """One row per delivery: rows equal in path, received_at and body count once.
 
     The comparison runs on a digest of the body, so the shuffle keys stay
-    small even though whole bodies travel with them.
+    small even though whole bodies travel with them.  The number of partitions
+    is fixed: Spark would merge them by their compressed size, and leave one
+    task with all lines to parse.
     """
-    keyed = files.withColumn("_digest", F.sha2(F.col("body"), 256))
-    return keyed.dropDuplicates(["path", "received_at", "_digest"]).drop("_digest")
+    key = ["path", "received_at", "_digest"]
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = files.withColumn("_digest", F.sha2(F.col("body"), 256)).repartition(parts, *key)
+    return keyed.dropDuplicates(key).drop("_digest")
 
 
 def _strip_bom(body: Column) -> Column:

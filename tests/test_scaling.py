@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als, evaluation, profile, published_lists, recommend
 from cinerank.plans import primitives, studies
+from cinerank.sources import uploads
 
 
 def test_every_iteration_of_a_fit_frees_its_shuffle_files(spark):
@@ -90,3 +91,11 @@ def test_unseen_lists_are_shuffled_once_with_what_users_have_seen(spark, scratch
     unseen = products.join(rows, ["userId", "movieId"], "left_anti").orderBy("userId", F.desc("prediction"), "movieId").collect()
     expected = {u: [r.movieId for r in unseen if r.userId == u][:2] for u in range(6)}
     assert {u: [r.movieId for r in lists.where(F.col("userId") == u).orderBy("rank").collect()] for u in expected} == expected
+
+
+def test_uploads_are_parsed_by_several_tasks(spark):
+    files = spark.range(40).selectExpr(
+        "concat('f', id) as path", "timestamp_ntz'2024-01-01 00:00:00' as received_at",
+        "concat('userId,movieId,rating,timestamp\n', id + 1, ',1,4.0,0') as body")
+    lines = uploads.accepted_rating_lines(files.union(files)).withColumn("part", F.spark_partition_id()).collect()
+    assert len(lines) == 40 and len({r.part for r in lines}) > 1
